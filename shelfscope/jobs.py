@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import extract as X
 from shelfscope.operators import normalize as N
+from shelfscope.operators import strict as S
 from shelfscope.operators.integrity import cascade_delete as _cascade
 from shelfscope.operators.integrity import check_constraints as _check_constraints
 from shelfscope.operators.integrity import check_staged_rows as _check_staged_rows
 from shelfscope.operators.records import lenient_lines
+from shelfscope.plans import batch as B
 from shelfscope.plans import reports as R
 from shelfscope.session import new_work_dir
 from shelfscope.sources import catalog as C
@@ -246,3 +248,63 @@ def category_usefulness_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_reviewer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _catalog(spark, data_dir)
     return R.group_reviewer_counts(t["review"], t["product"], t["product_group"])
+
+
+# --------------------------------------------------------------------------
+# Strict dialect and the flat layout
+# --------------------------------------------------------------------------
+
+
+def _strict(spark: SparkSession, data_dir: str) -> S.StrictDump:
+    return S.StrictDump(_dump(spark, data_dir))
+
+
+def extract_similar_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.extract_similar_capped(_strict(spark, data_dir))
+
+
+def extract_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.extract_category_paths(_strict(spark, data_dir))
+
+
+def extract_reviews_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.extract_reviews_strict(_strict(spark, data_dir)).drop("record_line")
+
+
+def extract_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.extract_nested(_strict(spark, data_dir))
+
+
+def build_flat_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six flat tables and a width report; return the products table."""
+    root = new_work_dir(spark, "flat")
+    tables = S.flat_layout(_strict(spark, data_dir))
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/{name}.parquet")
+    written = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in tables}
+    S.flat_layout_report(written).write.parquet(f"{root}/_width_report.parquet")
+    return written["products"]
+
+
+# --------------------------------------------------------------------------
+# Batch checks
+# --------------------------------------------------------------------------
+
+
+def dump_catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _catalog(spark, data_dir)
+    batch = N.build_products(_staged(spark, data_dir).products)
+    return B.dump_catalog_diff(batch, t["product"], t["product_group"])
+
+
+def repeated_dump_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.repeated_dump_products(_staged(spark, data_dir).products)
+
+
+def dangling_similar_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _staged(spark, data_dir)
+    return B.dangling_similar_ids(s.similar, s.products, _catalog(spark, data_dir)["product"])
+
+
+def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.category_hierarchy(_lines(spark, data_dir))
