@@ -19,7 +19,10 @@ from shelfscope.operators.integrity import check_constraints as _check_constrain
 from shelfscope.operators.integrity import check_staged_rows as _check_staged_rows
 from shelfscope.operators.records import lenient_lines
 from shelfscope.plans import batch as B
+from shelfscope.plans import graph as G
+from shelfscope.plans import model as M
 from shelfscope.plans import reports as R
+from shelfscope.plans import sketches as K
 from shelfscope.session import new_work_dir
 from shelfscope.sources import catalog as C
 from shelfscope.sources.dump import read_dump_lines
@@ -308,3 +311,44 @@ def dangling_similar_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.category_hierarchy(_lines(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Link graph, sketches and the rating model
+# --------------------------------------------------------------------------
+
+
+def mutual_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.mutual_similar_pairs(_catalog(spark, data_dir)["product_similar"])
+
+
+def similar_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    new_work_dir(spark, "components")  # makes sure a checkpoint folder is configured
+    t = _catalog(spark, data_dir)
+    return G.similar_components(t["product"], t["product_similar"])
+
+
+def similar_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    new_work_dir(spark, "pagerank")
+    t = _catalog(spark, data_dir)
+    return G.similar_pagerank(t["product"], t["product_similar"])
+
+
+def approx_distinct_reviewers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _catalog(spark, data_dir)
+    return K.approx_distinct_reviewers_by_group(t["review"], t["product"], t["product_group"])
+
+
+def approx_salesrank_quantiles_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _catalog(spark, data_dir)
+    return K.approx_salesrank_quantiles_by_group(t["product"], t["product_group"])
+
+
+def approx_top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_top_reviewers(_catalog(spark, data_dir)["review"])
+
+
+def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on reviews before 2006, save the model, predict the later held-out reviews."""
+    folder = new_work_dir(spark, "rating_model")
+    return M.rating_predictions(_catalog(spark, data_dir)["review"], folder)
