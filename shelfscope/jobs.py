@@ -26,6 +26,7 @@ from shelfscope.plans import sketches as K
 from shelfscope.session import new_work_dir
 from shelfscope.sources import catalog as C
 from shelfscope.sources.dump import read_dump_lines
+from shelfscope.streaming import reviews as ST
 
 
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,3 +353,46 @@ def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on reviews before 2006, save the model, predict the later held-out reviews."""
     folder = new_work_dir(spark, "rating_model")
     return M.rating_predictions(_catalog(spark, data_dir)["review"], folder)
+
+
+# --------------------------------------------------------------------------
+# Streaming over the review table
+# --------------------------------------------------------------------------
+
+
+def _review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    # A glob keeps the file source happy when the table is a single file.
+    return ST.review_stream(spark, f"{data_dir}/{{review.parquet}}")
+
+
+def stream_daily_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_daily_avg_rating")
+    ST.start_daily_avg_rating(_review_stream(spark, data_dir), f"{work}/out",
+                              f"{work}/checkpoint").awaitTermination()
+    return ST.daily_avg_rating_table(spark, f"{work}/out")
+
+
+def stream_top_reviewers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_top_reviewers")
+    t = _catalog(spark, data_dir)
+    ST.start_group_reviewer_counts(_review_stream(spark, data_dir), t["product"],
+                                   t["product_group"], f"{work}/out",
+                                   f"{work}/checkpoint").awaitTermination()
+    return ST.top_reviewers_table(spark, f"{work}/out")
+
+
+def stream_reviews_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_reviews_per_day")
+    ST.start_reviews_per_day(_review_stream(spark, data_dir), f"{work}/out",
+                             f"{work}/checkpoint").awaitTermination()
+    return ST.reviews_per_day_table(spark, f"{work}/out")
+
+
+def stream_review_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows with their reason; passing rows go to a clean table beside them."""
+    work = new_work_dir(spark, "stream_review_validation")
+    t = _catalog(spark, data_dir)
+    ST.start_review_validation(_review_stream(spark, data_dir), t["product"], t["reviewer"],
+                               f"{work}/clean", f"{work}/quarantine",
+                               f"{work}/checkpoint").awaitTermination()
+    return ST.quarantine_table(spark, f"{work}/quarantine")
