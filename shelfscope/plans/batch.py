@@ -18,7 +18,9 @@ def dump_catalog_diff(batch_products: DataFrame, product: DataFrame,
                       product_group: DataFrame) -> DataFrame:
     """Each batch winner as 'new', 'same' or 'changed' against the stored product."""
     groups = product_group.select("group_id", F.col("name").alias("s_group"))
-    stored = product.join(groups, "group_id", "left").select(
+    # Only stored products the batch names: the catalog is probed, not shuffled.
+    named = product.join(batch_products.select("asin").distinct(), "asin", "left_semi")
+    stored = named.join(groups, "group_id", "left").select(
         "asin", F.lit(True).alias("stored"), F.col("title").alias("s_title"),
         F.col("salesrank").alias("s_rank"), "s_group")
     b = batch_products.join(stored, "asin", "left")
@@ -43,10 +45,12 @@ def repeated_dump_products(staged_products: DataFrame) -> DataFrame:
 def dangling_similar_ids(staged_similar: DataFrame, staged_products: DataFrame,
                          product: DataFrame) -> DataFrame:
     """(asin, similar_asin) pairs whose target is in neither the batch nor the catalog."""
-    known = staged_products.select(F.col("asin").alias("similar_asin")) \
-        .unionByName(product.select(F.col("asin").alias("similar_asin"))).distinct()
     pairs = staged_similar.groupBy("asin", "similar_asin").agg(
         F.count(F.lit(1)).alias("n_mentions"))
+    targets = pairs.select("similar_asin").distinct()
+    stored = product.select(F.col("asin").alias("similar_asin")) \
+        .join(targets, "similar_asin", "left_semi")
+    known = staged_products.select(F.col("asin").alias("similar_asin")).unionByName(stored)
     return pairs.join(known, "similar_asin", "left_anti") \
         .select("asin", "similar_asin", "n_mentions")
 

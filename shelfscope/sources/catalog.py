@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -77,10 +78,31 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
 
 
-def read_catalog(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All seven tables of the catalog at ``root``, schema-checked."""
-    base = current_root(spark, root)
-    return {t: read_table(spark, table_path(base, t), t) for t in CATALOG_TABLES}
+class Catalog(Mapping):
+    """The seven tables of a catalog root, each read and schema-checked on first use."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._base = current_root(spark, root)
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in CATALOG_SCHEMAS:
+            raise KeyError(table)
+        if table not in self._tables:
+            self._tables[table] = read_table(self._spark, table_path(self._base, table), table)
+        return self._tables[table]
+
+    def __iter__(self):
+        return iter(CATALOG_TABLES)
+
+    def __len__(self) -> int:
+        return len(CATALOG_TABLES)
+
+
+def read_catalog(spark: SparkSession, root: str) -> Catalog:
+    """The catalog at ``root``; tables are read with their declared schemas when used."""
+    return Catalog(spark, root)
 
 
 def catalog_counts(tables: dict[str, DataFrame], column: str = "n_rows") -> DataFrame:
@@ -185,8 +207,23 @@ def validate_staging(staging: Staging, on_invalid: str) -> None:
 # --------------------------------------------------------------------------
 
 
-def normalize_batch(staging: Staging, stored: dict[str, DataFrame] | None = None
-                    ) -> dict[str, DataFrame]:
+def stored_keys_among(stored: DataFrame, candidates: DataFrame, key: list[str]) -> DataFrame:
+    """The keys of ``candidates`` that the stored table already holds.
+
+    The stored table is the probe side of a semi join against the batch's
+    distinct keys: when the batch is small the planner broadcasts those keys,
+    so a large stored table is scanned but never shuffled.
+    """
+    return stored.select(*key).join(candidates.select(*key).distinct(), key, "left_semi") \
+        .distinct()
+
+
+def only_new(candidates: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Candidate rows whose key is not stored yet (small anti join on matched keys)."""
+    return candidates.join(stored_keys_among(stored, candidates, key), key, "left_anti")
+
+
+def normalize_batch(staging: Staging, stored=None) -> dict[str, DataFrame]:
     """The batch's catalog rows with generated ids.
 
     Without ``stored`` this is a full load. With it, only rows whose key is not
@@ -207,7 +244,8 @@ def normalize_batch(staging: Staging, stored: dict[str, DataFrame] | None = None
         .select("asin", "title", "salesrank", "group_id")
     known = products.select("asin")
     if stored is not None:
-        known = known.unionByName(stored["product"].select("asin")).distinct()
+        referenced = staging.reviews.select("asin").unionByName(staging.categories.select("asin"))
+        known = known.unionByName(stored_keys_among(stored["product"], referenced, ["asin"]))
 
     links = N.build_product_categories(staging.categories, known) \
         .join(cats_all.select("category_id", F.col("name").alias("category")), "category") \
@@ -229,11 +267,10 @@ def normalize_batch(staging: Staging, stored: dict[str, DataFrame] | None = None
         return tables
     out = {}
     for name, df in tables.items():
-        key = list(CATALOG_KEYS[name])
         if name in ("product_group", "category"):
             out[name] = df  # already restricted to new names
         else:
-            out[name] = df.join(stored[name].select(*key).distinct(), key, "left_anti")
+            out[name] = only_new(df, stored[name], list(CATALOG_KEYS[name]))
     return out
 
 
