@@ -202,8 +202,14 @@ def group_reviewer_counts(review: DataFrame, product: DataFrame,
 
 def top_reviewers_by_group(review: DataFrame, product: DataFrame, product_group: DataFrame,
                            k: int = 10) -> DataFrame:
-    """The k customers with the most reviews in each product group."""
-    counts = group_reviewer_counts(review, product, product_group)
+    """The k customers with the most reviews in each product group.
+
+    Reviews meet the (asin, group) mapping directly and are counted once per
+    (group, customer): one shuffle of the review rows, reduced map-side.
+    """
+    groups = products_with_group(product, product_group).select("asin", "group_name")
+    counts = review.select("asin", "customer_id").join(groups, "asin") \
+        .groupBy("group_name", "customer_id").agg(F.count(F.lit(1)).alias("num_reviews"))
     return top_reviewers_from_counts(counts, k)
 
 

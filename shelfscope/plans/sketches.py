@@ -6,7 +6,8 @@
 * Sales-rank quantiles per group: ``percentile_approx`` (a mergeable sketch).
 * Heaviest reviewers: a Misra-Gries summary with a fixed number of counters per
   partition, computed over Arrow batches; summing the partition summaries
-  undercounts any customer by at most N / (counters + 1).
+  undercounts any customer by at most N / (counters + 1), which bounds the
+  candidate list; the candidates are then counted exactly.
 """
 
 from __future__ import annotations
@@ -64,15 +65,21 @@ def approx_top_reviewers(review: DataFrame, share_min: float = 0.001, share_max:
                          counters: int = 10000) -> DataFrame:
     """Customers with at least ``share_min`` of all rows (none below ``share_max``).
 
-    Estimates undercount by at most N / (counters + 1) rows; the cut-off sits
-    halfway between the two shares.
+    A Misra-Gries pass proposes candidates: its estimates undercount by at most
+    N / (counters + 1) rows, so every customer above ``share_min`` is proposed.
+    Candidates whose estimate reaches the cut-off (halfway between the shares)
+    are at most 1 / cut-off customers, since estimates sum to at most N; their
+    exact counts come from one more scan, joined against that bounded list.
     """
     summary = review.select("customer_id").mapInPandas(
         _misra_gries(counters), "customer_id string, n long, total long")
     merged = summary.groupBy("customer_id").agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"))
-    n_rows = merged.filter(F.col("customer_id").isNull()).select("total")
+    n_rows = merged.filter(F.col("customer_id").isNull()).select("total").scalar()
     cut = (share_min + share_max) / 2.0
-    return merged.filter(F.col("customer_id").isNotNull()) \
-        .filter(F.col("n") >= F.lit(cut) * n_rows.scalar()) \
+    candidates = merged.filter(F.col("customer_id").isNotNull()) \
+        .filter(F.col("n") >= F.lit(cut) * n_rows).select("customer_id")
+    exact = review.select("customer_id").join(F.broadcast(candidates), "customer_id") \
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return exact.filter(F.col("n") >= F.lit(cut) * n_rows) \
         .select("customer_id", F.col("n").cast("double").alias("n_reviews"))
