@@ -396,3 +396,13 @@ def stream_review_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                                f"{work}/clean", f"{work}/quarantine",
                                f"{work}/checkpoint").awaitTermination()
     return ST.quarantine_table(spark, f"{work}/quarantine")
+
+
+def group_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _catalog(spark, data_dir)
+    return R.group_rating_histogram(t["review"], t["product"], t["product_group"])
+
+
+def monthly_group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _catalog(spark, data_dir)
+    return R.monthly_group_activity(t["review"], t["product"], t["product_group"])

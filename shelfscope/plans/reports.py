@@ -252,9 +252,44 @@ def product_report(tables: dict[str, DataFrame], asin: str | None = None) -> dic
 
 
 def as_report_rows(reports: dict[str, DataFrame]) -> DataFrame:
-    """Stack named reports into one DataFrame: report name, row number, row as JSON."""
+    """Stack named reports into one DataFrame: the report name and each row as JSON."""
     out = None
     for name, df in reports.items():
         rows = df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# --------------------------------------------------------------------------
+# Rating distribution and activity over time
+# --------------------------------------------------------------------------
+
+
+def group_rating_histogram(review: DataFrame, product: DataFrame,
+                           product_group: DataFrame) -> DataFrame:
+    """Reviews per product group and star rating (NULL and out-of-range ratings kept as they are)."""
+    groups = products_with_group(product, product_group).select("asin", "group_name")
+    per_asin = review.groupBy("asin", "rating").agg(F.count(F.lit(1)).alias("n"))
+    return per_asin.join(groups, "asin").groupBy("group_name", "rating") \
+        .agg(F.sum("n").alias("n_reviews"))
+
+
+def monthly_group_activity(review: DataFrame, product: DataFrame,
+                           product_group: DataFrame) -> DataFrame:
+    """Per group and calendar month: reviews, distinct reviewers, mean rating and usefulness.
+
+    Counted in two steps, per (group, month, customer) and then per (group,
+    month), so the distinct count is exact and each step is reduced map-side.
+    """
+    groups = products_with_group(product, product_group).select("asin", "group_name")
+    u = usefulness(F.col("helpful"), F.col("votes"))
+    rows = review.select("asin", "customer_id", "rating", u.alias("u"),
+                         F.trunc("review_date", "month").alias("month"))
+    per_customer = rows.join(groups, "asin").groupBy("group_name", "month", "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("r_sum"),
+        F.count("rating").alias("r_cnt"), F.sum("u").alias("u_sum"), F.count("u").alias("u_cnt"))
+    return per_customer.groupBy("group_name", "month").agg(
+        F.sum("n").alias("n_reviews"),
+        F.count("customer_id").alias("n_customers"),
+        exact_mean_rounded(F.sum("r_sum"), F.sum("r_cnt")).alias("avg_rating"),
+        mean_of_ratios_rounded(F.sum("u_sum"), F.sum("u_cnt")).alias("avg_usefulness"))

@@ -40,11 +40,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def current_root(spark: SparkSession, root: str) -> str:
     """The folder holding the catalog's current tables."""
     marker_dir = f"{root}/_committed"
