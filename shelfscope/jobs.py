@@ -139,7 +139,7 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _working_copy(spark: SparkSession, data_dir: str) -> str:
     root = new_work_dir(spark, "catalog")
-    C.copy_catalog(spark, _catalog(spark, data_dir), root)
+    C.copy_catalog_files(spark, data_dir, root)
     return root
 
 

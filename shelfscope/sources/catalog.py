@@ -157,10 +157,12 @@ def stage_dump(dump: DataFrame) -> Staging:
 
 
 def materialize_staging(dump: DataFrame, folder: str) -> Staging:
-    """Parse once and write the staged rows to ``folder``; return them read back.
+    """Parse once and write all staged rows to ``folder`` in one job; return them read back.
 
-    The parsed lines are persisted while the five staged tables are written,
-    and everything after reads the written files, so lineage stays short and
+    The five staged outputs are stacked into one DataFrame (a ``kind`` column,
+    missing columns NULL) and written partitioned by kind, while the parsed
+    lines are persisted so the parse runs once. Everything after reads the
+    written files (partition pruning picks one kind), so lineage stays short and
     a lost executor only re-reads Parquet.
     """
     spark = dump.sparkSession
@@ -173,11 +175,17 @@ def materialize_staging(dump: DataFrame, folder: str) -> Staging:
             "reviews": X.extract_reviews(ann),
             "rejected": X.rejected_review_lines(ann, with_text=True),
         }
-        for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        stacked = None
+        for kind, df in parts.items():
+            part = df.withColumn("kind", F.lit(kind))
+            stacked = part if stacked is None else \
+                stacked.unionByName(part, allowMissingColumns=True)
+        stacked.write.mode("overwrite").partitionBy("kind").parquet(folder)
     finally:
         ann.unpersist()
-    return Staging(**{name: spark.read.parquet(f"{folder}/{name}.parquet") for name in parts})
+    written = spark.read.parquet(folder)
+    return Staging(**{kind: written.filter(F.col("kind") == kind).select(*df.columns)
+                      for kind, df in parts.items()})
 
 
 def validate_staging(staging: Staging, on_invalid: str) -> None:
@@ -291,14 +299,32 @@ def load_catalog(spark: SparkSession, dump: DataFrame, root: str,
     return catalog_counts(read_catalog(spark, root))
 
 
+def _publish(spark: SparkSession, src_folder: str, dst_folder: str, prefix: str) -> None:
+    """Move the Parquet files this run wrote in ``src_folder`` into a table folder.
+
+    A rename per file on the same file system, the same commit step Spark's
+    file committer uses; the rows are never rewritten.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, src = _fs(spark, src_folder)
+    _, dst = _fs(spark, dst_folder)
+    if fs.exists(dst) and not fs.getFileStatus(dst).isDirectory():
+        raise ValueError(f"{dst_folder} is a single file; appends need a table folder")
+    fs.mkdirs(dst)
+    for status in fs.listStatus(src):
+        name = status.getPath().getName()
+        if name.endswith(".parquet"):
+            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dst, f"{prefix}-{name}"))
+
+
 def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
                    on_invalid: str = "drop") -> DataFrame:
     """Append a dump batch's new rows to the catalog at ``root``.
 
     All new rows are computed against the stored tables and written to a run
-    folder first; only then are they appended, parents before children. A rerun
-    after a stop recomputes against what was stored and adds only what is still
-    missing. Returns rows added per table.
+    folder first; only then are their files moved into the catalog, parents
+    before children. A rerun after a stop recomputes against what was stored and
+    adds only what is still missing. Returns rows added per table.
     """
     base = current_root(spark, root)
     stored = read_catalog(spark, root)
@@ -309,9 +335,11 @@ def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
     for name in CATALOG_TABLES:
         write_table(new_rows[name], f"{run}/new/{name}.parquet", name, "errorifexists")
     added = {name: spark.read.parquet(f"{run}/new/{name}.parquet") for name in CATALOG_TABLES}
+    counts = catalog_counts(added, "n_added").collect()
+    tag = run.rsplit("/", 1)[-1]
     for name in CATALOG_TABLES:
-        added[name].write.mode("append").parquet(table_path(base, name))
-    return catalog_counts(added, "n_added")
+        _publish(spark, f"{run}/new/{name}.parquet", table_path(base, name), tag)
+    return spark.createDataFrame(counts, "table_name string, n_added bigint")
 
 
 def replace_catalog(spark: SparkSession, dump: DataFrame, root: str,
@@ -328,7 +356,20 @@ def replace_catalog(spark: SparkSession, dump: DataFrame, root: str,
     return catalog_counts(read_catalog(spark, root))
 
 
-def copy_catalog(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> None:
-    """Write a catalog's tables unchanged to a new root."""
+def copy_catalog_files(spark: SparkSession, src_root: str, dst_root: str) -> None:
+    """Copy the current tables of one catalog root to a new root, file by file.
+
+    A file-system copy (no Spark job, no decoding); each table lands as a folder
+    ``<dst_root>/<table>.parquet`` whatever its layout at the source.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = current_root(spark, src_root)
     for name in CATALOG_TABLES:
-        tables[name].write.mode("errorifexists").parquet(table_path(root, name))
+        src_fs, src = _fs(spark, table_path(base, name))
+        dst_fs, dst = _fs(spark, table_path(dst_root, name))
+        if src_fs.getFileStatus(src).isDirectory():
+            jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src, dst_fs, dst, False, conf)
+        else:
+            target = jvm.org.apache.hadoop.fs.Path(dst, "part-00000.parquet")
+            jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src, dst_fs, target, False, conf)

@@ -134,3 +134,26 @@ def test_reload_adds_nothing(spark, dump, catalog):
     root, _, _ = catalog
     added = {r.table_name: r.n_added for r in C.append_catalog(spark, dump, root).collect()}
     assert set(added.values()) == {0}
+
+
+def test_append_second_batch(spark):
+    # Two made-up batches: the second links to and reviews a product of the first;
+    # its last record is still open at the end of the file, so A1 is no product of
+    # the second batch, but its review loads because A1 is stored.
+    first = "ASIN: A1\n  title: One\n  group: Book\n\n"
+    second = ("ASIN: B1\n  title: Two\n  group: DVD\n  similar: 1  A1\n"
+              "   |Films[9]\n    2004-1-2  cutomer: CZ  rating: 4  votes: 2  helpful: 1\n\n"
+              "ASIN: A1\n  title: Changed\n"
+              "    2004-1-3  cutomer: CY  rating: 5  votes: 0  helpful: 0")
+    root = new_work_dir(spark, "two-batches")
+    C.load_catalog(spark, lines_df(spark, first, "a.txt"), root).collect()
+    added = {r.table_name: r.n_added
+             for r in C.append_catalog(spark, lines_df(spark, second, "b.txt"), root).collect()}
+    assert added == {"product_group": 1, "category": 1, "reviewer": 2, "product": 1,
+                     "product_category": 1, "product_similar": 0, "review": 2}
+    t = C.read_catalog(spark, root)
+    assert t["product"].filter(F.col("asin") == "A1").collect()[0].title == "One"
+    ids = [r.group_id for r in t["product_group"].orderBy("group_id").collect()]
+    assert ids == [1, 2, 3]
+    again = C.append_catalog(spark, lines_df(spark, second, "b.txt"), root).collect()
+    assert {r.n_added for r in again} == {0}
