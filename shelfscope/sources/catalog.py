@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -127,10 +128,31 @@ def write_table(df: DataFrame, path: str, table: str, mode: str) -> None:
         .write.mode(mode).parquet(path)
 
 
-def write_catalog(tables: dict[str, DataFrame], root: str, mode: str = "errorifexists") -> None:
-    """Write the seven tables, parents before children."""
+def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write catalog tables under ``folder`` as concurrent Spark jobs.
+
+    The tables do not depend on each other's output, so their jobs are
+    submitted together and share the cluster instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(write_table, df, table_path(folder, name), name, "errorifexists")
+                   for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
+def write_catalog(tables: dict[str, DataFrame], root: str) -> None:
+    """Write the seven tables to ``root``, visible parents before children.
+
+    The tables are written concurrently into a run folder, then their files are
+    moved into ``root`` in parent-to-child order.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    run = _run_folder(root, "write")
+    write_tables({name: tables[name] for name in CATALOG_TABLES}, f"{run}/new")
+    tag = run.rsplit("/", 1)[-1]
     for name in CATALOG_TABLES:
-        write_table(tables[name], table_path(root, name), name, mode)
+        _publish(spark, table_path(f"{run}/new", name), table_path(root, name), tag)
 
 
 # --------------------------------------------------------------------------
@@ -332,8 +354,7 @@ def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
     staging = materialize_staging(dump, f"{run}/staged")
     validate_staging(staging, on_invalid)
     new_rows = normalize_batch(staging, stored)
-    for name in CATALOG_TABLES:
-        write_table(new_rows[name], f"{run}/new/{name}.parquet", name, "errorifexists")
+    write_tables(new_rows, f"{run}/new")
     added = {name: spark.read.parquet(f"{run}/new/{name}.parquet") for name in CATALOG_TABLES}
     counts = catalog_counts(added, "n_added").collect()
     tag = run.rsplit("/", 1)[-1]
