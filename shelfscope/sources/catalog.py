@@ -205,7 +205,8 @@ def materialize_staging(dump: DataFrame, folder: str) -> Staging:
         stacked.write.mode("overwrite").partitionBy("kind").parquet(folder)
     finally:
         ann.unpersist()
-    written = spark.read.parquet(folder)
+    # An empty batch writes no files, so the schema is given rather than inferred.
+    written = spark.read.schema(stacked.schema).parquet(folder)
     return Staging(**{kind: written.filter(F.col("kind") == kind).select(*df.columns)
                       for kind, df in parts.items()})
 
