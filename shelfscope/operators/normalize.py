@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.ids import sequential_ids
+from shelfscope.functions.skew import join_splitting_hot_keys
 
 UNKNOWN_GROUP = "Unknown"
 
@@ -91,7 +92,8 @@ def build_reviews(staged_reviews: DataFrame, products: DataFrame) -> DataFrame:
     valid = staged_reviews.filter(F.col("rating").between(1, 5))
     first = valid.groupBy("asin", "customer_id", "review_date").agg(
         F.min(F.struct("file_name", "line_no", "rating", "votes", "helpful")).alias("w"))
-    return first.join(products.select("asin").distinct(), "asin", "left_semi").select(
+    return join_splitting_hot_keys(first, products.select("asin").distinct(), "asin",
+                                   "left_semi").select(
         "asin", "customer_id", "review_date",
         F.col("w.rating").alias("rating"), F.col("w.votes").alias("votes"),
         F.col("w.helpful").alias("helpful"))

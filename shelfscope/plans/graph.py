@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.skew import join_splitting_hot_keys
+
 
 def mutual_similar_pairs(product_similar: DataFrame) -> DataFrame:
     """Unordered pairs {a, b}, a < b, that list each other as similar."""
@@ -49,7 +51,7 @@ def similar_components(product: DataFrame, product_similar: DataFrame,
     labels = graph_vertices(product, product_similar).select("v", F.col("v").alias("label")) \
         .checkpoint()
     for _ in range(max_rounds):
-        via_edges = both.join(labels.withColumnRenamed("v", "b"), "b") \
+        via_edges = join_splitting_hot_keys(both, labels.withColumnRenamed("v", "b"), "b") \
             .groupBy("a").agg(F.min("label").alias("nl")).withColumnRenamed("a", "v")
         hooked = labels.join(via_edges, "v", "left") \
             .select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))

@@ -2,9 +2,9 @@
 
 A baseline-predictor model: rating ~ mean + product bias + customer bias, with
 the biases fitted by a few rounds of regularised alternating least squares.
-Each round is two grouped aggregations (per product, per customer), so skewed
-products and prolific reviewers are reduced map-side; no id indexing, no
-driver-side collection. The fitted model is three small tables saved as
+Each round is two grouped aggregations (per product, per customer), reduced
+map-side; the joins that feed them split off hot products and customers (see
+``functions.skew``). No id indexing, no driver-side collection. The fitted model is three small tables saved as
 Parquet and can score any later review rows.
 """
 
@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.functions.skew import join_splitting_hot_keys
+
 
 @dataclass
 class RatingModel:
@@ -58,10 +60,10 @@ def fit_rating_model(train: DataFrame, rounds: int = 4, reg_product: float = 5.0
     cust = rows.select("customer_id").distinct().select("customer_id", F.lit(0.0).alias("b_c"))
     prod = None
     for _ in range(rounds):
-        prod = rows.join(cust, "customer_id").groupBy("asin").agg(
+        prod = join_splitting_hot_keys(rows, cust, "customer_id").groupBy("asin").agg(
             (F.sum(F.col("r") - mu - F.col("b_c")) / (F.count(F.lit(1)) + reg_product))
             .alias("b_p")).checkpoint()
-        cust = rows.join(prod, "asin").groupBy("customer_id").agg(
+        cust = join_splitting_hot_keys(rows, prod, "asin").groupBy("customer_id").agg(
             (F.sum(F.col("r") - mu - F.col("b_p")) / (F.count(F.lit(1)) + reg_customer))
             .alias("b_c")).checkpoint()
     return RatingModel(mean, prod, cust)

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window as W
 
 from shelfscope.functions.numeric import (exact_mean_rounded, mean_of_ratios_rounded,
                                           usefulness)
+from shelfscope.functions.skew import join_splitting_hot_keys
 
 # --------------------------------------------------------------------------
 # Default products
@@ -109,8 +110,9 @@ def better_selling_similar_all(product_similar: DataFrame, product: DataFrame,
     """For every source product, its similar items with a strictly lower rank."""
     src = product.select("asin", F.col("salesrank").alias("own_rank"))
     dst = product.select(F.col("asin").alias("similar_asin"), "title", "salesrank")
-    matched = product_similar.select("asin", "similar_asin") \
-        .join(src, "asin").join(dst, "similar_asin") \
+    # Many links point at a few popular products: split those targets off.
+    links = product_similar.select("asin", "similar_asin").join(src, "asin")
+    matched = join_splitting_hot_keys(links, dst, "similar_asin") \
         .filter(F.col("salesrank") < F.col("own_rank"))
     w = W.partitionBy("asin").orderBy("salesrank", "similar_asin")
     return matched.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k) \
@@ -196,7 +198,8 @@ def group_reviewer_counts(review: DataFrame, product: DataFrame,
     """Review rows and distinct products per (group name, customer_id)."""
     per_pair = review.groupBy("asin", "customer_id").agg(F.count(F.lit(1)).alias("n"))
     groups = products_with_group(product, product_group).select("asin", "group_name")
-    return per_pair.join(groups, "asin").groupBy("group_name", "customer_id").agg(
+    return join_splitting_hot_keys(per_pair, groups, "asin") \
+        .groupBy("group_name", "customer_id").agg(
         F.sum("n").alias("num_reviews"), F.count(F.lit(1)).alias("n_products"))
 
 
@@ -204,11 +207,11 @@ def top_reviewers_by_group(review: DataFrame, product: DataFrame, product_group:
                            k: int = 10) -> DataFrame:
     """The k customers with the most reviews in each product group.
 
-    Reviews meet the (asin, group) mapping directly and are counted once per
-    (group, customer): one shuffle of the review rows, reduced map-side.
+    Reviews meet the (asin, group) mapping directly (a product holding many
+    reviews is joined by broadcast) and are counted once per (group, customer).
     """
     groups = products_with_group(product, product_group).select("asin", "group_name")
-    counts = review.select("asin", "customer_id").join(groups, "asin") \
+    counts = join_splitting_hot_keys(review.select("asin", "customer_id"), groups, "asin") \
         .groupBy("group_name", "customer_id").agg(F.count(F.lit(1)).alias("num_reviews"))
     return top_reviewers_from_counts(counts, k)
 
@@ -285,7 +288,8 @@ def monthly_group_activity(review: DataFrame, product: DataFrame,
     u = usefulness(F.col("helpful"), F.col("votes"))
     rows = review.select("asin", "customer_id", "rating", u.alias("u"),
                          F.trunc("review_date", "month").alias("month"))
-    per_customer = rows.join(groups, "asin").groupBy("group_name", "month", "customer_id").agg(
+    per_customer = join_splitting_hot_keys(rows, groups, "asin") \
+        .groupBy("group_name", "month", "customer_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("r_sum"),
         F.count("rating").alias("r_cnt"), F.sum("u").alias("u_sum"), F.count("u").alias("u_cnt"))
     return per_customer.groupBy("group_name", "month").agg(
