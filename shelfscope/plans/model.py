@@ -4,8 +4,8 @@ A baseline-predictor model: rating ~ mean + product bias + customer bias, with
 the biases fitted by a few rounds of regularised alternating least squares.
 Each round is two grouped aggregations (per product, per customer), reduced
 map-side; the joins that feed them split off hot products and customers (see
-``functions.skew``). No id indexing, no driver-side collection. The fitted model is three small tables saved as
-Parquet and can score any later review rows.
+``functions.skew``). No id indexing, no driver-side collection. The fitted
+model is three small tables saved as Parquet and can score any later rows.
 """
 
 from __future__ import annotations
