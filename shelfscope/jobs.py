@@ -77,13 +77,19 @@ def rejected_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select("file_name", "line_no", "asin", "reason")
 
 
+def _staged_once(spark: SparkSession, data_dir: str) -> C.Staging:
+    """Staged rows parsed once and written to the checkpoint folder, for jobs that
+    read several staged outputs (so the dump is not parsed once per output)."""
+    return C.materialize_staging(_dump(spark, data_dir), new_work_dir(spark, "staging"))
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staged(spark, data_dir)
+    s = _staged_once(spark, data_dir)
     return N.load_summary(s.products, s.similar, s.categories, s.reviews)
 
 
 def check_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staged(spark, data_dir)
+    s = _staged_once(spark, data_dir)
     return _check_staged_rows(s.products, s.similar, s.categories, s.reviews)
 
 
