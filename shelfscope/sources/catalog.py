@@ -300,6 +300,14 @@ def normalize_batch(staging: Staging, stored=None) -> dict[str, DataFrame]:
     return out
 
 
+def quarantine_rejected(staging: Staging, root: str, run: str) -> None:
+    """Keep the batch's rejected review lines, with their text and reason, under
+    ``<root>/_quarantine/review_lines/run=<run>``."""
+    tag = run.rsplit("/", 1)[-1]
+    staging.rejected.write.mode("overwrite") \
+        .parquet(f"{root}/_quarantine/review_lines/run={tag}")
+
+
 def _run_folder(root: str, purpose: str) -> str:
     return f"{root}/_runs/{purpose}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
@@ -308,13 +316,14 @@ def load_catalog(spark: SparkSession, dump: DataFrame, root: str,
                  on_invalid: str = "drop") -> DataFrame:
     """Load a dump batch into an empty catalog at ``root``; return row counts.
 
-    Rejected review lines are quarantined, with their text, under
-    ``<root>/_runs/<run>/rejected.parquet`` next to the staged rows and the
-    staged-row summary.
+    Rejected review lines are quarantined with their text (see
+    :func:`quarantine_rejected`); the staged rows and the staged-row summary
+    stay in the run folder ``<root>/_runs/<run>``.
     """
     run = _run_folder(root, "load")
     staging = materialize_staging(dump, f"{run}/staged")
     validate_staging(staging, on_invalid)
+    quarantine_rejected(staging, root, run)
     N.load_summary(staging.products, staging.similar, staging.categories, staging.reviews) \
         .write.parquet(f"{run}/load_summary.parquet")
     tables = normalize_batch(staging)
@@ -354,6 +363,7 @@ def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
     run = _run_folder(root, "append")
     staging = materialize_staging(dump, f"{run}/staged")
     validate_staging(staging, on_invalid)
+    quarantine_rejected(staging, root, run)
     new_rows = normalize_batch(staging, stored)
     write_tables(new_rows, f"{run}/new")
     added = {name: spark.read.parquet(f"{run}/new/{name}.parquet") for name in CATALOG_TABLES}
@@ -372,6 +382,7 @@ def replace_catalog(spark: SparkSession, dump: DataFrame, root: str,
     run = _run_folder(root, "replace")
     staging = materialize_staging(dump, f"{run}/staged")
     validate_staging(staging, on_invalid)
+    quarantine_rejected(staging, root, run)
     write_catalog(normalize_batch(staging), folder)
     fs, marker = _fs(spark, f"{root}/_committed/{version}")
     fs.create(marker, False).close()

@@ -64,3 +64,15 @@ def test_cascade_job_leaves_input_untouched(spark, small_dir):
     untitled = C.read_catalog(spark, small_dir)["product"].filter(F.col("title").isNull()).count()
     assert counts["product"] == before - untitled
     assert C.read_catalog(spark, small_dir)["product"].count() == before
+
+
+def test_load_quarantines_rejected_lines(spark):
+    # Made-up batch: one good review, one impossible date, one bad rating.
+    text = ("ASIN: A1\n    2003-1-1  cutomer: CA  rating: 5  votes: 1  helpful: 1\n"
+            "    2003-2-30  cutomer: CB  rating: 5  votes: 1  helpful: 1\n"
+            "    2003-1-2  cutomer: CC  rating: 9  votes: 1  helpful: 1\n\n")
+    root = new_work_dir(spark, "quarantine")
+    C.load_catalog(spark, lines_df(spark, text), root).collect()
+    q = spark.read.parquet(f"{root}/_quarantine/review_lines")
+    assert sorted((r.line_no, r.reason) for r in q.collect()) == [(3, "bad_date"), (4, "bad_rating")]
+    assert all("cutomer" in r.text for r in q.collect())
