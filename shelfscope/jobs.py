@@ -8,6 +8,8 @@ session's ``spark.checkpoint.dir`` and never modify the data folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,11 +288,22 @@ def extract_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_flat_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the six flat tables and a width report; return the products table."""
+    """Write the six flat tables and a width report; return the products table.
+
+    The strict lines are parsed once (persisted while the tables are written)
+    and the six tables are written as concurrent jobs.
+    """
     root = new_work_dir(spark, "flat")
-    tables = S.flat_layout(_strict(spark, data_dir))
-    for name, df in tables.items():
-        df.write.parquet(f"{root}/{name}.parquet")
+    sd = _strict(spark, data_dir).persist()
+    try:
+        tables = S.flat_layout(sd)
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            done = [pool.submit(df.write.parquet, f"{root}/{name}.parquet")
+                    for name, df in tables.items()]
+            for f in done:
+                f.result()
+    finally:
+        sd.unpersist()
     written = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in tables}
     S.flat_layout_report(written).write.parquet(f"{root}/_width_report.parquet")
     return written["products"]

@@ -13,6 +13,7 @@ a window over the few similar or path lines of that record only.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
@@ -35,6 +36,15 @@ class StrictDump:
         self.lines = strict_lines(dump)
         self.records = strict_records(self.lines)
 
+    def persist(self) -> "StrictDump":
+        """Keep the cut lines (and records built on them) for several outputs."""
+        self.lines = self.lines.persist(StorageLevel.MEMORY_AND_DISK)
+        self.records = strict_records(self.lines)
+        return self
+
+    def unpersist(self) -> None:
+        self.lines.unpersist()
+
     def with_asin(self, children: DataFrame) -> DataFrame:
         return attach_record_asin(children, self.lines, self.records)
 
