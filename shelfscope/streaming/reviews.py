@@ -54,6 +54,11 @@ def start_daily_avg_rating(stream: DataFrame, out: str, checkpoint: str,
     return _start(agg, KeyedUpdateSink(out, ["asin", "review_date"]), checkpoint, available_now)
 
 
+def compact_updates(spark: SparkSession, out: str, keys: list[str]) -> int:
+    """Snapshot a job's current rows so later reads skip the older update batches."""
+    return KeyedUpdateSink(out, keys).compact(spark)
+
+
 def daily_avg_rating_table(spark: SparkSession, out: str) -> DataFrame:
     cur = KeyedUpdateSink(out, ["asin", "review_date"]).read(spark)
     return cur.select("asin", "review_date",

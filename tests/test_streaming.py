@@ -53,6 +53,20 @@ def test_daily_avg_rating_restart(spark, small_dir, arrivals, tmp_path):
     assert _same(ST.daily_avg_rating_table(spark, out), R.daily_avg_rating_all(review))
 
 
+def test_compaction_keeps_results(spark, small_dir, arrivals, tmp_path):
+    review, folder = arrivals
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    incoming = tmp_path / "incoming"
+    for i in (0, 1):
+        _deliver(folder, i, incoming)
+    ST.start_daily_avg_rating(ST.review_stream(spark, str(incoming), 1), out, ck).awaitTermination()
+    ST.compact_updates(spark, out, ["asin", "review_date"])
+    for i in (2, 3):
+        _deliver(folder, i, incoming)
+    ST.start_daily_avg_rating(ST.review_stream(spark, str(incoming), 1), out, ck).awaitTermination()
+    assert _same(ST.daily_avg_rating_table(spark, out), R.daily_avg_rating_all(review))
+
+
 def test_reviews_per_day_restart(spark, small_dir, arrivals, tmp_path):
     review, folder = arrivals
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
