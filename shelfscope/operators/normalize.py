@@ -76,11 +76,8 @@ def build_product_categories(staged_categories: DataFrame, products: DataFrame)
 
 def build_similar_edges(staged_similar: DataFrame, staged_products: DataFrame) -> DataFrame:
     """Distinct directed links whose two ends are both products of this batch."""
-    asins = staged_products.select("asin").distinct()
     pairs = staged_similar.select("asin", "similar_asin").distinct()
-    return pairs.join(asins, "asin", "left_semi") \
-        .join(asins.withColumnRenamed("asin", "similar_asin"), "similar_asin", "left_semi") \
-        .select("asin", "similar_asin")
+    return _both_ends_known(pairs, staged_products).select("asin", "similar_asin")
 
 
 def build_reviews(staged_reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -124,6 +121,13 @@ def load_summary(products: DataFrame, similar: DataFrame, categories: DataFrame,
 
 def build_similar_edges_rows(staged_similar: DataFrame, staged_products: DataFrame) -> DataFrame:
     """Staged similar rows (repeats kept) whose two ends are products of the batch."""
+    return _both_ends_known(staged_similar, staged_products)
+
+
+def _both_ends_known(links: DataFrame, staged_products: DataFrame) -> DataFrame:
+    """Links whose source and target are both batch products; popular targets
+    (many links point at few products) are split off and matched by broadcast."""
     asins = staged_products.select("asin").distinct()
-    return staged_similar.join(asins, "asin", "left_semi") \
-        .join(asins.withColumnRenamed("asin", "similar_asin"), "similar_asin", "left_semi")
+    known_source = links.join(asins, "asin", "left_semi")
+    return join_splitting_hot_keys(known_source, asins.withColumnRenamed("asin", "similar_asin"),
+                                   "similar_asin", "left_semi")
