@@ -145,3 +145,11 @@ def test_repeated_products_first_wins(spark):
     rep = {r.asin: r for r in repeated_dump_products(t.products).collect()}
     assert rep[p(4)].n_records == 4 and rep[p(4)].n_versions == 2
     assert (rep[p(4)].first_file, rep[p(4)].first_line) == ("a.txt", 49)
+
+
+def test_text_source_keeps_cr_and_last_line(spark, tmp_path):
+    # Made-up CRLF file whose last line has no line break.
+    (tmp_path / "crlf.txt").write_bytes(b"Id: 1\r\nASIN: A1\r\n\r\nASIN: A2")
+    rows = sorted(tuple(r) for r in read_dump_text(spark, str(tmp_path / "crlf.txt")).collect())
+    assert rows == [("crlf.txt", 1, "Id: 1\r"), ("crlf.txt", 2, "ASIN: A1\r"),
+                    ("crlf.txt", 3, "\r"), ("crlf.txt", 4, "ASIN: A2")]
