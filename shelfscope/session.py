@@ -60,3 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/shelfscope/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def drop_work_dir(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``new_work_dir`` named earlier in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
