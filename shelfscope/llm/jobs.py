@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import substrings
+from shelfscope.llm import bpe, jaccard, substrings
 
 WHITE_SPACE = r"[ \x09-\x0D]+"
 
@@ -25,3 +25,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     done = substrings.remove_repeated_passages(docs, size=35)
     return done.select("doc_id", "n_words", "n_removed",
                        F.sha2(_joined_words(F.col("text")), 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and the text they decode to, as digests."""
+    vocabulary = bpe.read_vocabulary()
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    ids = bpe.encode_texts(docs, vocabulary).select(
+        "doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
+    return bpe.decode_texts(ids, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their 5-word shingles."""
+    return jaccard.similar_documents(_table(spark, folder, "documents"), words=5, percent=75)
