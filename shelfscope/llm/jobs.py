@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, jaccard, substrings
+from shelfscope.llm import bpe, jaccard, language, quality, substrings, urls
 
 WHITE_SPACE = r"[ \x09-\x0D]+"
 
@@ -41,3 +41,33 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their 5-word shingles."""
     return jaccard.similar_documents(_table(spark, folder, "documents"), words=5, percent=75)
+
+
+def _remainder(divisor: int) -> Column:
+    """A fixed part of the documents: the remainder of their id's checksum; -1 without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(-1))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's url judged by allow and block rules."""
+    rules = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/")]
+    return urls.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules) \
+        .select("page_id", "host", "path", "rule", "verdict")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    rules = quality.train(docs, _table(spark, folder, "labels").filter(_remainder(3) != 1))
+    return quality.score(docs, rules).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    filters = language.train(docs.filter(_remainder(4) != 2))
+    return language.identify(docs.select("doc_id", "text"), filters).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
