@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, jaccard, language, quality, substrings, urls
+from shelfscope.llm import bpe, jaccard, language, quality, substrings, urls, warc
 
 WHITE_SPACE = r"[ \x09-\x0D]+"
 
@@ -71,3 +71,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     filters = language.train(docs.filter(_remainder(4) != 2))
     return language.identify(docs.select("doc_id", "text"), filters).select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back through their index."""
+    directory, archives = warc.archive_pages(_table(spark, folder, "pages"))
+    return warc.read_archives(directory, archives) \
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
