@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, jaccard, language, quality, substrings, urls, warc
+from shelfscope.llm import bpe, contamination, jaccard, language, quality, substrings, urls, warc
 
 WHITE_SPACE = r"[ \x09-\x0D]+"
 
@@ -78,3 +78,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     directory, archives = warc.archive_pages(_table(spark, folder, "pages"))
     return warc.read_archives(directory, archives) \
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain an item of the benchmark table."""
+    return contamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
