@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, contamination, jaccard, language, quality, substrings, urls, warc
+from shelfscope.llm import bpe, contamination, embeddings, jaccard, language, quality, substrings, urls, warc
 
 WHITE_SPACE = r"[ \x09-\x0D]+"
 
@@ -83,3 +83,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain an item of the benchmark table."""
     return contamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.95."""
+    return embeddings.link_embeddings(_table(spark, folder, "embeddings"), least=0.95)
