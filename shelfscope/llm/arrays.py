@@ -28,13 +28,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-_FOLDED_VALUES = _BYTE_VALUES.copy()
-_FOLDED_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+_FOLDED_VALUES = BYTE_VALUES.copy()
+_FOLDED_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse for exponents 0..n."""
     if len(_powers[0]) <= n:
         for i, base in enumerate((_BASE, _BASE_INVERSE)):
@@ -83,9 +83,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray,
                 fold_case: bool = False) -> np.ndarray:
     """A 64-bit hash of each word; ``fold_case`` reads A-Z as a-z."""
-    power, inverse = _power_tables(len(data))
+    power, inverse = power_tables(len(data))
     prefix = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data] * power[:-1], out=prefix[1:])
+    np.cumsum((_FOLDED_VALUES if fold_case else BYTE_VALUES)[data] * power[:-1], out=prefix[1:])
     return mix((prefix[end] - prefix[start]) * inverse[start])
 
 
@@ -94,7 +94,7 @@ def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     n = len(values) - size + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    power, inverse = _power_tables(len(values))
+    power, inverse = power_tables(len(values))
     prefix = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * power[:-1], out=prefix[1:])
     return mix((prefix[size:] - prefix[:n]) * inverse[:n])

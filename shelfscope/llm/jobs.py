@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, contamination, embeddings, jaccard, language, quality, substrings, urls, warc
+from shelfscope.llm import bpe, contamination, embeddings, jaccard, language, quality, substrings, suffixes, urls, warc
 
 WHITE_SPACE = r"[ \x09-\x0D]+"
 
@@ -88,3 +88,10 @@ def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.95."""
     return embeddings.link_embeddings(_table(spark, folder, "embeddings"), least=0.95)
+
+
+def earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes left in each document once strings of 100 bytes that occur earlier are removed."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return suffixes.remove_earlier_strings(docs, size=100) \
+        .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
