@@ -14,7 +14,9 @@ Jaccard distance is a metric, so space can be divided around pivots:
    twice the radius can link to its members, so just those are compared again,
    and the remainder is divided in the same way until nothing is left.
 4. Neighbouring regions are joined only where they hold documents that are not
-   connected yet.
+   connected yet: first the one where a document has most company, again and
+   again while that helps, then all that are left. Regions that overlap are
+   joined as one if they fit one block.
 
 Regions with many documents are split into blocks, and each pair of blocks is
 a task of bounded size.
@@ -176,6 +178,38 @@ def _regions(rows: DataFrame, percent: int) -> DataFrame:
                                       StructType([StructField("a", kind), StructField("b", kind)]))
 
 
+def _open_regions(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Rows (id, pivot, component, members) of regions that hold unconnected documents.
+
+    Of regions with the same documents, one stays.
+    """
+    near = new_work_dir(members.sparkSession, "ngram-regions")
+    members.join(joined, "id", "left").select("id", "pivot", F.coalesce("component", "id").alias("component")) \
+        .write.parquet(near)
+    near = members.sparkSession.read.parquet(near)
+    regions = near.groupBy("pivot").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("members"),
+        F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"),
+        F.sum(F.xxhash64("id", F.lit(1)).cast("decimal(20,0)")).alias("who_else")).filter("a != b")
+    one = regions.groupBy("members", "who", "who_else").agg(F.min("pivot").alias("pivot"))
+    return near.join(one.select("pivot", "members"), "pivot")
+
+
+def _rooms(near: DataFrame) -> DataFrame:
+    """``near`` with regions that share documents merged, where the whole fits one block.
+
+    A document then takes part once, not once per region.
+    """
+    first = near.groupBy("pivot").agg(F.min("id").alias("first"))
+    rooms = connected_components(near.join(first, "pivot").select("id", "first")) \
+        .withColumnRenamed("component", "room")
+    near = near.join(rooms, "id", "left").withColumn("room", F.coalesce("room", "id"))
+    small = near.groupBy("room").agg(F.count_distinct("id").alias("size")).filter(F.col("size") <= BLOCK)
+    near = near.join(small, "room", "left")
+    return near.select(F.when(F.col("size").isNull(), F.col("pivot")).otherwise(F.xxhash64("room")).alias("pivot"),
+                       "id", "component").distinct()
+
+
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                       words: int = 5, percent: int = 75) -> DataFrame:
     """Groups of documents linked by 100 * intersection >= ``percent`` * union of their n-gram sets.
@@ -214,18 +248,23 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
 
     own = _regions(single.select(F.element_at("pivots", 1).alias("pivot"), "id", "n",
                                  F.col("id").alias("component"), "shingles"), percent)
-    links = new_work_dir(spark, "ngram-links")
-    copies.toDF("a", "b").unionByName(own).write.parquet(links)
-    found = spark.read.schema(own.schema).parquet(links)
-    joined = connected_components(found).withColumnRenamed("component", "root")
-
-    near = single.select("id", F.explode("pivots").alias("pivot")).join(joined, "id", "left") \
-        .select("id", "pivot", F.coalesce("root", "id").alias("component"))
-    open_ = near.groupBy("pivot").agg(F.min("component").alias("a"), F.max("component").alias("b")) \
-        .filter("a != b").select("pivot")
-    across = near.join(open_, "pivot", "left_semi").join(single.select("id", "n", "shingles"), "id") \
-        .select("pivot", "id", "n", "component", "shingles")
-    final = connected_components(joined.toDF("a", "b").unionByName(_regions(across, percent)))
-    return every.select("id", "n").join(final, "id", "left") \
+    joined = connected_components(copies.toDF("a", "b").unionByName(own))
+    sets, open_rows = single.select("id", "n", "shingles"), None
+    while True:
+        near = _open_regions(single.select("id", F.explode("pivots").alias("pivot")), joined)
+        before, open_rows = open_rows, near.count()
+        if not open_rows:
+            break
+        last = before is not None and open_rows > before / 2
+        if not last:  # first only where a document has most company: this connects most of what is left
+            near = near.groupBy("id").agg(F.max_by(F.struct("pivot", "component"), F.struct("members", "pivot"))
+                                          .alias("r")).select("id", "r.*")
+        else:
+            near = _rooms(near)
+        links = _regions(near.join(sets, "id").select("pivot", "id", "n", "component", "shingles"), percent)
+        joined = connected_components(joined.toDF("a", "b").unionByName(links))
+        if last:
+            break
+    return every.select("id", "n").join(joined, "id", "left") \
         .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
                 F.coalesce("component", "id").alias("component_id"))
