@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("report", help="print the reports of a catalog")
     r.add_argument("--catalog", required=True)
     r.add_argument("--asin", help="product for the four product reports")
-    r.add_argument("--rows", type=int, default=50, help="rows to print per report")
+    r.add_argument("--rows", type=int, help="rows to print per report (default: all)")
     return p
 
 
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         reports = R.product_report(tables, args.asin) if args.asin else R.catalog_report(tables)
         for name, df in reports.items():
             print(f"== {name}")
-            df.show(args.rows, truncate=False)
+            df.show(args.rows or max(df.count(), 1), truncate=False)
         return 0
     dump = read_dump_text(spark, args.input) if args.input else read_dump_lines(spark, args.lines)
     job = {"load": C.load_catalog, "append": C.append_catalog,

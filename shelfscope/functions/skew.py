@@ -1,15 +1,14 @@
-"""Joins that split hot keys off before they can overload one task.
+"""Joins that spread hot keys over many tasks.
 
 A fact table joined to a dimension on a key where one key may hold a large
 share of all rows (a product with a third of all reviews, a product most links
 point to): a shuffle join would send all of that key's rows to one task.
 
-The hot keys are found first, with a per-key count reduced map-side. A key is
-hot when it holds more than 1/P of the rows, P being the shuffle partition
-count, so there are at most P hot keys: a bounded list, safe to broadcast.
-Rows with a hot key join the matching dimension rows (at most P of them when
-dimension keys are unique) by broadcast, with no shuffle; all other rows join
-as usual. The result equals the plain join.
+The hot keys are estimated first, in one pass over the key column. A key is hot
+when it holds more than 1/P of the rows, P being the shuffle partition count, so
+there are at most P of them. Rows with a hot key get one of P salts, and the
+dimension rows of hot keys are repeated for each salt. The big table is then read
+and shuffled once. Which keys count as hot never changes the result.
 """
 
 from __future__ import annotations
@@ -18,27 +17,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(big: DataFrame, key: str, parts: int | None = None) -> DataFrame:
-    """Keys holding more than 1/``parts`` of ``big``'s rows (at most ``parts`` keys)."""
-    spark = big.sparkSession
-    p = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    return counts.filter(F.col(key).isNotNull() & (F.col("_n") * p > total)).select(key)
+def _parts(df: DataFrame, parts: int | None) -> int:
+    return parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(big: DataFrame, key: str, parts: int | None = None) -> list:
+    """Keys that hold more than about 1/``parts`` of ``big``'s rows (at most ``parts`` keys)."""
+    p = min(_parts(big, parts), 10_000)
+    top, rows = big.filter(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k({key}, {p}, {10 * p})"), F.count("*")).first()
+    return [r["item"] for r in top or [] if r["count"] * p > rows]
 
 
 def join_splitting_hot_keys(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                             parts: int | None = None) -> DataFrame:
-    """``big.join(dim, key, how)`` with hot keys of ``big`` joined by broadcast.
+    """``big.join(dim, key, how)`` with the rows of hot keys spread over many tasks.
 
-    ``dim`` must hold each key at most once. ``how`` is ``inner``,
-    ``left_semi`` or ``left_anti`` (rows with a NULL key stay on the ordinary
-    path, so they keep their usual join semantics).
+    ``how`` is ``inner``, ``left_semi`` or ``left_anti``; rows with a NULL key
+    keep their usual join semantics.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError("how must be 'inner', 'left_semi' or 'left_anti'")
-    hot = F.broadcast(hot_keys(big, key, parts))
-    hot_dim = dim.join(hot, key, "left_semi")  # at most `parts` rows
-    hot_part = big.join(hot, key, "left_semi").join(F.broadcast(hot_dim), key, how)
-    cold_part = big.join(hot, key, "left_anti").join(dim, key, how)
-    return hot_part.unionByName(cold_part)
+    hot = hot_keys(big, key, parts)
+    if not hot:
+        return big.join(dim, key, how)
+    salts = _parts(big, parts)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    spread = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(0))
+    last = F.when(is_hot, F.lit(salts - 1)).otherwise(F.lit(0)).cast("long")
+    repeated = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return spread.join(repeated, [key, "_salt"], how).drop("_salt")

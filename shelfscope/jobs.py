@@ -29,6 +29,7 @@ from shelfscope.session import new_work_dir
 from shelfscope.sources import catalog as C
 from shelfscope.sources.dump import read_dump_lines
 from shelfscope.streaming import reviews as ST
+from shelfscope.streaming.dump_loader import products_with_group_names, start_dump_loader, write_dump_files
 
 
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,29 +146,54 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.load_catalog(spark, _dump(spark, data_dir), root)
 
 
-def _working_copy(spark: SparkSession, data_dir: str) -> str:
+def _extended(spark: SparkSession, data_dir: str) -> str:
+    """A new catalog that holds the stored one, whose files stay where they are."""
     root = new_work_dir(spark, "catalog")
-    C.copy_catalog_files(spark, data_dir, root)
+    C.extend_catalog(spark, data_dir, root)
     return root
 
 
 def append_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _working_copy(spark, data_dir)
+    root = _extended(spark, data_dir)
     return C.append_catalog(spark, _dump(spark, data_dir), root)
 
 
 def replace_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _working_copy(spark, data_dir)
+    root = _extended(spark, data_dir)
     return C.replace_catalog(spark, _dump(spark, data_dir), root)
 
 
 def top_reviewers_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _working_copy(spark, data_dir)
+    root = _extended(spark, data_dir)
     C.append_catalog(spark, _dump(spark, data_dir), root).collect()
     t = C.read_catalog(spark, root)
     return R.top_reviewers_by_group(t["review"], t["product"], t["product_group"])
 
 
+def stream_load_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every dump file through a watched folder; return the products with their groups."""
+    root, work = _extended(spark, data_dir), new_work_dir(spark, "stream_load_dump")
+    write_dump_files(_dump(spark, data_dir), f"{work}/incoming")
+    start_dump_loader(spark, f"{work}/incoming", root, f"{work}/checkpoint").awaitTermination()
+    return products_with_group_names(spark, root)
+
+
+def delete_customers_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete customers with an impossible rating and categories without a numbered name.
+
+    The catalog without them is written anew; returned are the rows left and deleted per table.
+    """
+    t = _catalog(spark, data_dir)
+    customers = t["review"].filter("rating < 1 or rating > 5").select("customer_id") \
+        .join(t["reviewer"], "customer_id", "left_semi")
+    categories = t["category"].filter(~F.col("name").contains("["))
+    root = new_work_dir(spark, "catalog")
+    C.write_catalog(_cascade(t, customers=customers, categories=categories), root)
+    left = C.catalog_counts(C.read_catalog(spark, root))
+    return left.join(C.catalog_counts(t, "n_before"), "table_name") \
+        .select("table_name", "n_rows", (F.col("n_before") - F.col("n_rows")).alias("n_deleted"))
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return _check_constraints(_catalog(spark, data_dir))
 

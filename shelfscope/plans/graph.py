@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.skew import join_splitting_hot_keys
+from shelfscope.functions.components import connected_components
 
 
 def mutual_similar_pairs(product_similar: DataFrame) -> DataFrame:
@@ -34,36 +34,11 @@ def graph_vertices(product: DataFrame, product_similar: DataFrame) -> DataFrame:
         .filter(F.col("v").isNotNull()).distinct()
 
 
-def similar_components(product: DataFrame, product_similar: DataFrame,
-                       max_rounds: int = 100) -> DataFrame:
-    """Connected components of the undirected link graph, labelled by their smallest asin.
-
-    Each round hooks every vertex to the smallest label among itself and its
-    neighbours, then jumps pointers (label := label of label), which roughly
-    halves label chains per round. Labels only decrease and always name a
-    vertex of the same component; at the fixed point every component carries
-    its minimum.
-    """
-    edges = product_similar.select(F.col("asin").alias("a"), F.col("similar_asin").alias("b")) \
-        .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .distinct().checkpoint()
-    labels = graph_vertices(product, product_similar).select("v", F.col("v").alias("label")) \
-        .checkpoint()
-    for _ in range(max_rounds):
-        via_edges = join_splitting_hot_keys(both, labels.withColumnRenamed("v", "b"), "b") \
-            .groupBy("a").agg(F.min("label").alias("nl")).withColumnRenamed("a", "v")
-        hooked = labels.join(via_edges, "v", "left") \
-            .select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = hooked.alias("x").join(
-            hooked.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left") \
-            .select("v", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias("asin"), F.col("label").alias("component"))
+def similar_components(product: DataFrame, product_similar: DataFrame) -> DataFrame:
+    """Connected components of the undirected link graph, labelled by their smallest asin."""
+    found = connected_components(product_similar.select("asin", "similar_asin"))
+    return graph_vertices(product, product_similar).withColumnRenamed("v", "id").join(found, "id", "left") \
+        .select(F.col("id").alias("asin"), F.coalesce("component", "id").alias("component"))
 
 
 def similar_pagerank(product: DataFrame, product_similar: DataFrame, damping: float = 0.85,
@@ -100,6 +75,8 @@ def similar_pagerank(product: DataFrame, product_similar: DataFrame, damping: fl
             .alias("score")).checkpoint()
         delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
         state = new.drop("old")
-        if delta is not None and delta < bound:
+        if delta is None or delta < bound:
             break
+    else:
+        raise RuntimeError(f"no convergence within {max_rounds} rounds: last change {delta}, wanted {bound}")
     return state.select(F.col("v").alias("asin"), "score")

@@ -47,14 +47,44 @@ def current_root(spark: SparkSession, root: str) -> str:
     fs, p = _fs(spark, marker_dir)
     if not fs.exists(p):
         return root
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p))
-    return f"{root}/_versions/{names[-1]}" if names else root
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return f"{root}/_versions/{max(names, key=_version_number)}" if names else root
+
+
+def _version_number(name: str) -> int:
+    return int(name.partition("-")[0])
 
 
 def table_path(root: str, table: str) -> str:
     return f"{root}/{table}.parquet"
 
 
+def extend_catalog(spark: SparkSession, below: str, root: str) -> None:
+    """Make ``root`` a catalog that holds what ``below`` holds now, plus what is added to it.
+
+    The files of ``below`` are read where they lie: nothing is copied, and nothing
+    is ever written there.
+    """
+    fs, marker = _fs(spark, f"{root}/_below")
+    out = fs.create(marker, False)
+    out.writeUTF(current_root(spark, below))
+    out.close()
+
+
+def table_paths(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Where the current rows of a table are stored: none, one or several folders or files."""
+    base = current_root(spark, root)
+    fs, own = _fs(spark, table_path(base, table))
+    paths = [table_path(base, table)] if fs.exists(own) else []
+    fs, marker = _fs(spark, f"{base}/_below")
+    if fs.exists(marker):
+        source = fs.open(marker)
+        below = source.readUTF()
+        source.close()
+        paths = table_paths(spark, below, table) + paths
+    return paths
+
+
 # --------------------------------------------------------------------------
 # Reading
 # --------------------------------------------------------------------------
@@ -64,14 +94,21 @@ class SchemaMismatch(ValueError):
     """A stored table's files do not carry the declared columns and types."""
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
+    """A stored table after the footer of each of its files was compared with the declaration."""
+    paths = [paths] if isinstance(paths, str) else paths
     declared = CATALOG_SCHEMAS[table]
-    found = spark.read.parquet(path).schema  # footer only; no data is read
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-    if got != want:
-        raise SchemaMismatch(f"{table} at {path}: found {got}, declared {want}")
-    return spark.read.schema(declared).parquet(path)
+
+    def check(file: str) -> None:  # Spark reads the footer alone, in a task
+        got = [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(file).schema.fields]
+        if got != want:
+            raise SchemaMismatch(f"{table} at {file}: found {got}, declared {want}")
+
+    rows = spark.read.schema(declared).parquet(*paths) if paths else spark.createDataFrame([], declared)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(check, rows.inputFiles() if paths else []))
+    return rows
 
 
 class Catalog(Mapping):
@@ -79,14 +116,14 @@ class Catalog(Mapping):
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._base = current_root(spark, root)
+        self._root = root
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in CATALOG_SCHEMAS:
             raise KeyError(table)
         if table not in self._tables:
-            self._tables[table] = read_table(self._spark, table_path(self._base, table), table)
+            self._tables[table] = read_table(self._spark, table_paths(self._spark, self._root, table), table)
         return self._tables[table]
 
     def __iter__(self):
@@ -314,12 +351,18 @@ def _run_folder(root: str, purpose: str) -> str:
 
 def load_catalog(spark: SparkSession, dump: DataFrame, root: str,
                  on_invalid: str = "drop") -> DataFrame:
-    """Load a dump batch into an empty catalog at ``root``; return row counts.
+    """Load a dump batch into the catalog at ``root``; return its row counts.
+
+    A catalog that holds rows already, from an earlier load or one that stopped
+    half-way, gets only the rows whose keys it lacks.
 
     Rejected review lines are quarantined with their text (see
     :func:`quarantine_rejected`); the staged rows and the staged-row summary
     stay in the run folder ``<root>/_runs/<run>``.
     """
+    if any(table_paths(spark, root, name) for name in CATALOG_TABLES):
+        append_catalog(spark, dump, root, on_invalid)
+        return catalog_counts(read_catalog(spark, root))
     run = _run_folder(root, "load")
     staging = materialize_staging(dump, f"{run}/staged")
     validate_staging(staging, on_invalid)
@@ -346,7 +389,9 @@ def _publish(spark: SparkSession, src_folder: str, dst_folder: str, prefix: str)
     for status in fs.listStatus(src):
         name = status.getPath().getName()
         if name.endswith(".parquet"):
-            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dst, f"{prefix}-{name}"))
+            target = jvm.org.apache.hadoop.fs.Path(dst, f"{prefix}-{name}")
+            if not fs.rename(status.getPath(), target):
+                raise OSError(f"could not move {status.getPath()} to {target}")
 
 
 def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
@@ -377,7 +422,9 @@ def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
 def replace_catalog(spark: SparkSession, dump: DataFrame, root: str,
                     on_invalid: str = "drop") -> DataFrame:
     """Full refresh: build a new catalog version from the batch and commit it."""
-    version = f"{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    fs, committed = _fs(spark, f"{root}/_committed")
+    earlier = [_version_number(st.getPath().getName()) for st in fs.listStatus(committed)] if fs.exists(committed) else []
+    version = f"{max(earlier, default=0) + 1}-{uuid.uuid4().hex[:8]}"
     folder = f"{root}/_versions/{version}"
     run = _run_folder(root, "replace")
     staging = materialize_staging(dump, f"{run}/staged")
@@ -387,22 +434,3 @@ def replace_catalog(spark: SparkSession, dump: DataFrame, root: str,
     fs, marker = _fs(spark, f"{root}/_committed/{version}")
     fs.create(marker, False).close()
     return catalog_counts(read_catalog(spark, root))
-
-
-def copy_catalog_files(spark: SparkSession, src_root: str, dst_root: str) -> None:
-    """Copy the current tables of one catalog root to a new root, file by file.
-
-    A file-system copy (no Spark job, no decoding); each table lands as a folder
-    ``<dst_root>/<table>.parquet`` whatever its layout at the source.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = current_root(spark, src_root)
-    for name in CATALOG_TABLES:
-        src_fs, src = _fs(spark, table_path(base, name))
-        dst_fs, dst = _fs(spark, table_path(dst_root, name))
-        if src_fs.getFileStatus(src).isDirectory():
-            jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src, dst_fs, dst, False, conf)
-        else:
-            target = jvm.org.apache.hadoop.fs.Path(dst, "part-00000.parquet")
-            jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src, dst_fs, target, False, conf)

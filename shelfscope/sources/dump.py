@@ -26,7 +26,7 @@ def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Lines are split on ``\\n`` only, so a CRLF file keeps its ``\\r`` (the strict
     dialect needs it; the lenient one strips trailing white space anyway).
-    file_name is the file's base name.
+    file_name is the file's whole path, so files of one name in several folders stay apart.
     """
     raw = spark.read.option("lineSep", "\n").text(paths) \
         .select(F.col("value").alias("line"),
@@ -42,6 +42,6 @@ def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                                     .rowsBetween(W.unboundedPreceding, -1)),
                    F.lit(0)).alias("_before"))
     return raw.join(offsets, ["_path", "_split"]).select(
-        F.element_at(F.split("_path", "/"), -1).alias("file_name"),
+        F.col("_path").alias("file_name"),
         (F.col("_before") + F.col("_mid") - F.col("_first_mid") + 1).alias("line_no"),
         "line")

@@ -36,8 +36,3 @@ def reference_sql() -> dict[str, str]:
             if entry.name.endswith(".sql") and not entry.name.startswith("_"):
                 found[entry.name[:-4]] = _expand(folder, entry.read_text())
     return found
-
-
-def expand_sql(text: str, package: str) -> str:
-    """Expand ``-- include:`` lines of ``text`` with fragments of ``package``'s sql folder."""
-    return _expand(resources.files(package).joinpath("sql"), text)

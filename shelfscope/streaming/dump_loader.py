@@ -2,8 +2,8 @@
 
 A file stream over the incoming folder is used only to discover new files
 (``binaryFile`` with just the path selected, so file content is not read by
-the stream). Each micro-batch appends its files, in file-name order, one
-append per file, exactly as a batch append would. The stream's checkpoint
+the stream). Each micro-batch takes all files that are waiting and appends them
+in order of their paths, one append per file, exactly as a batch append would. The stream's checkpoint
 records which files are done, so a restart skips them; a micro-batch that
 failed half-way is replayed, and the append only adds rows whose key is still
 missing, so a replay adds no duplicates.
@@ -23,10 +23,10 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 
 
 def start_dump_loader(spark: SparkSession, incoming: str, catalog_root: str, checkpoint: str,
-                      files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Watch ``incoming`` for dump text files and append each to ``catalog_root``."""
+                      available_now: bool = True) -> StreamingQuery:
+    """Watch ``incoming`` and its subfolders for dump text files and append each to ``catalog_root``."""
     files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA) \
-        .option("maxFilesPerTrigger", files_per_trigger).load(incoming).select("path")
+        .option("recursiveFileLookup", "true").load(incoming).select("path")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per new file: a handful of paths, not data.
@@ -40,6 +40,12 @@ def start_dump_loader(spark: SparkSession, incoming: str, catalog_root: str, che
     return writer.start()
 
 
+def write_dump_files(lines: DataFrame, folder: str) -> None:
+    """Write dump lines as text files, one in a subfolder of ``folder`` for each ``file_name``."""
+    lines.repartition("file_name").sortWithinPartitions("file_name", "line_no") \
+        .select("file_name", "line").write.partitionBy("file_name").text(folder)
+
+
 def products_with_group_names(spark: SparkSession, catalog_root: str) -> DataFrame:
     """The catalog's products with their group names (NULL when the group is missing)."""
     t = C.read_catalog(spark, catalog_root)

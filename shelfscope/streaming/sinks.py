@@ -83,5 +83,6 @@ class KeyedUpdateSink:
         if not fs.exists(done):
             tmp = f"{self.snapshots}/_writing-{uuid.uuid4().hex[:12]}"
             self.read(spark).write.parquet(tmp)
-            fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), done)
+            if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), done):
+                raise OSError(f"could not move {tmp} to {done}")
         return upto

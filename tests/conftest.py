@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from shelfscope.schemas import DUMP_LINES
 from shelfscope.session import build_session
 
 
@@ -28,10 +27,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def lines_df(spark, text: str, file_name: str = "dump.txt"):
-    """A dump line table from literal text; a trailing newline ends the last line."""
-    body = text[:-1] if text.endswith("\n") else text
-    rows = [(file_name, i + 1, line) for i, line in enumerate(body.split("\n"))]
-    return spark.createDataFrame(rows, DUMP_LINES)

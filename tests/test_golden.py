@@ -6,8 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from golden import GOLDEN, p
-from conftest import lines_df
+from golden import GOLDEN, lines_df, p
 from shelfscope.operators import extract as X
 from shelfscope.operators import normalize as N
 from shelfscope.operators import strict as S

@@ -18,8 +18,8 @@ def tables(spark):
 
 def test_hot_keys_are_bounded(tables):
     big, _ = tables
-    assert [r.key for r in hot_keys(big, "key", parts=4).collect()] == ["hot"]
-    assert hot_keys(big, "key", parts=8).count() <= 8
+    assert hot_keys(big, "key", parts=4) == ["hot"]
+    assert len(hot_keys(big, "key", parts=8)) <= 8
 
 
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])

@@ -1,12 +1,13 @@
-"""Catalog storage: schema checks, raising on bad rows, atomic full refresh, file copies."""
+"""Catalog storage: schema checks, raising on bad rows, atomic full refresh, extended catalogs."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df
-from golden import GOLDEN
+from golden import GOLDEN, lines_df
 from shelfscope.session import new_work_dir
+from shelfscope.operators.integrity import cascade_delete
 from shelfscope.sources import catalog as C
+from shelfscope.sources.dump import read_dump_text
 
 
 def test_schema_mismatch_is_refused(spark, tmp_path):
@@ -36,21 +37,20 @@ def test_raise_on_invalid_rows(spark):
 
 def test_replace_swaps_whole_catalog(spark, small_dir):
     root = new_work_dir(spark, "replace")
-    C.copy_catalog_files(spark, small_dir, root)
+    C.extend_catalog(spark, small_dir, root)
     before = {r.table_name: r.n_rows for r in C.catalog_counts(C.read_catalog(spark, root)).collect()}
     after = {r.table_name: r.n_rows
              for r in C.replace_catalog(spark, lines_df(spark, GOLDEN), root).collect()}
     assert after == {"product_group": 5, "product": 5, "reviewer": 6, "category": 7,
                      "product_category": 9, "product_similar": 7, "review": 9}
     assert C.current_root(spark, root) != root
-    # The old tables are still in place, untouched, beside the new version.
-    old = spark.read.parquet(C.table_path(root, "review")).count()
-    assert old == before["review"]
+    # The old tables are still in place, untouched.
+    assert C.read_catalog(spark, small_dir)["review"].count() == before["review"]
 
 
-def test_copy_keeps_every_row(spark, small_dir):
-    root = new_work_dir(spark, "copy")
-    C.copy_catalog_files(spark, small_dir, root)
+def test_extension_holds_every_row(spark, small_dir):
+    root = new_work_dir(spark, "extension")
+    C.extend_catalog(spark, small_dir, root)
     src, dst = C.read_catalog(spark, small_dir), C.read_catalog(spark, root)
     for name in src:
         assert src[name].exceptAll(dst[name]).count() == 0
@@ -76,3 +76,64 @@ def test_load_quarantines_rejected_lines(spark):
     q = spark.read.parquet(f"{root}/_quarantine/review_lines")
     assert sorted((r.line_no, r.reason) for r in q.collect()) == [(3, "bad_date"), (4, "bad_rating")]
     assert all("cutomer" in r.text for r in q.collect())
+
+
+def test_second_load_adds_nothing(spark, tmp_path):
+    root = str(tmp_path / "catalog")
+    first = C.load_catalog(spark, lines_df(spark, GOLDEN), root).collect()
+    assert sorted(C.load_catalog(spark, lines_df(spark, GOLDEN), root).collect()) == sorted(first)
+
+
+@pytest.mark.parametrize("column", ["cast(id as int) as group_id", "id as other"])
+def test_every_file_of_a_table_is_checked(spark, tmp_path, column):
+    path = str(tmp_path / "product_group.parquet")
+    rows = spark.range(1)
+    rows.selectExpr("id as group_id", "'Book' as name").write.parquet(path)
+    assert C.read_table(spark, path, "product_group").count() == 1
+    rows.selectExpr(column, "'Book' as name").write.mode("append").parquet(path)
+    with pytest.raises(C.SchemaMismatch):
+        C.read_table(spark, path, "product_group")
+
+
+def test_extending_leaves_the_stored_catalog_as_it_is(spark, tmp_path):
+    below, root = str(tmp_path / "below"), str(tmp_path / "root")
+    C.load_catalog(spark, lines_df(spark, GOLDEN), below).collect()
+    before = sorted(C.catalog_counts(C.read_catalog(spark, below)).collect())
+    C.extend_catalog(spark, below, root)
+    extra = GOLDEN.replace("P000000001", "Q000000001")
+    added = {r.table_name: r.n_added for r in C.append_catalog(spark, lines_df(spark, extra), root).collect()}
+    assert added["product"] == 1
+    assert sorted(C.catalog_counts(C.read_catalog(spark, below)).collect()) == before
+    assert C.read_catalog(spark, root)["product"].count() == C.read_catalog(spark, below)["product"].count() + 1
+
+
+def test_dump_files_of_one_name_stay_apart(spark, tmp_path):
+    for folder, asin in (("x", "A1"), ("y", "B1")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "dump.txt").write_text(f"Id: 1\nASIN: {asin}\n  title: T\n\n")
+    dump = read_dump_text(spark, [str(tmp_path / "x"), str(tmp_path / "y")])
+    assert sorted(r.asin for r in C.stage_dump(dump).products.collect()) == ["A1", "B1"]
+
+
+def test_refreshes_in_one_second_keep_their_order(spark, tmp_path):
+    root = str(tmp_path / "catalog")
+    for k in range(11):
+        marker = tmp_path / "catalog" / "_committed" / f"{k}-{'z' if k < 10 else 'a'}"
+        marker.parent.mkdir(parents=True, exist_ok=True)
+        marker.touch()
+    assert C.current_root(spark, root).endswith("/10-a")
+
+
+def test_cascade_of_customers_and_categories(spark, tmp_path):
+    root = str(tmp_path / "catalog")
+    C.load_catalog(spark, lines_df(spark, GOLDEN), root).collect()
+    t = C.read_catalog(spark, root)
+    category = t["category"].orderBy("category_id").limit(1)
+    gone = category.first().category_id
+    left = cascade_delete(t, customers=spark.createDataFrame([("CA",)], "customer_id string"), categories=category)
+    assert left["review"].filter("customer_id = 'CA'").count() == 0
+    assert left["review"].count() == t["review"].filter("customer_id != 'CA'").count()
+    assert left["reviewer"].count() == t["reviewer"].count() - 1
+    assert left["category"].count() == t["category"].count() - 1
+    assert left["product_category"].count() == t["product_category"].filter(f"category_id != {gone}").count()
+    assert left["product"].count() == t["product"].count()
