@@ -18,6 +18,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-#: Words kept between batches of one partition; beyond it the table starts anew.
-TABLE_WORDS = 500_000
+#: When a worker remembers more words than this, it keeps only those it meets again.
+TABLE_WORDS = 400_000
 #: Ids or characters returned at once.
 CHUNK = 4_000_000
 
@@ -115,6 +116,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.table: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _pieces(self, word: str) -> list[bytes | int]:
         """Parts of a run without white space: words to encode, or ids of special tokens."""
@@ -132,8 +134,10 @@ class Encoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [_SPACE.split(t) if _NOT_SPACE.search(t) else t.split() for t in texts]
         if len(self.table) > TABLE_WORDS:
-            self.table.clear()
-        new = {w: self._pieces(w) for w in set().union(*split) - self.table.keys()}
+            self.table, self.older = {}, self.table
+        missing = set().union(*split) - self.table.keys()
+        self.table.update((w, self.older[w]) for w in missing & self.older.keys())
+        new = {w: self._pieces(w) for w in missing - self.older.keys()}
         words = list({p for pieces in new.values() for p in pieces if isinstance(p, bytes)})
         ids = dict(zip(words, encode_words(words, self.vocabulary), strict=True))
         for word, pieces in new.items():
@@ -192,8 +196,14 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
     return _map(docs, text, ids, BinaryType(), lambda: _encoding(shared.value))
 
 
+@lru_cache(maxsize=1)
+def _encoder(source: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return Encoder(Vocabulary(source))
+
+
 def _encoding(source: str):
-    encoder = Encoder(Vocabulary(source))
+    encoder = _encoder(source)
     return lambda texts: encoder.encode(t or "" for t in texts)
 
 
