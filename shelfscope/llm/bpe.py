@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 #: When a worker remembers more words than this, it keeps only those it meets again.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 150_000
 #: Ids or characters returned at once.
-CHUNK = 4_000_000
+CHUNK = 2_000_000
 
 _SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _NOT_SPACE = re.compile("[\x1c-\x1f]")  # str.split() takes these for white space
