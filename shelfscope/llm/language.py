@@ -85,9 +85,11 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     labelled = docs.filter(F.col(f"`{lang}`").isNotNull() & F.col(f"`{key}`").isNotNull()) \
         .select(F.col(f"`{lang}`").alias("lang"), F.xxhash64(f"`{key}`").alias("place"),
                 F.col(f"`{text}`").alias("text"))
-    lowest = Window.partitionBy("lang").orderBy("place")
-    last = labelled.select("lang", "place").withColumn("rank", F.row_number().over(lowest)) \
-        .filter(F.col("rank") <= per_language).groupBy("lang").agg(F.max("place").alias("last"))
+    last = labelled.select("lang", "place", F.pmod("place", F.lit(256)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):  # in parts first, so that one language isn't one task
+        lowest = Window.partitionBy(*keys).orderBy("place")
+        last = last.withColumn("rank", F.row_number().over(lowest)).filter(F.col("rank") <= per_language)
+    last = last.groupBy("lang").agg(F.max("place").alias("last"))
     sample = labelled.join(F.broadcast(last), "lang").filter("place <= last").select("lang", "text")
 
     def frequent(name: tuple, rows: pa.Table) -> pa.Table:
