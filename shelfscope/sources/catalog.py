@@ -18,7 +18,7 @@ import time
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -286,14 +286,39 @@ def only_new(candidates: DataFrame, stored: DataFrame, key: list[str]) -> DataFr
     return candidates.join(stored_keys_among(stored, candidates, key), key, "left_anti")
 
 
-def normalize_batch(staging: Staging, stored=None) -> dict[str, DataFrame]:
+def rows_in_file_order(staging: Staging, stored_products: DataFrame) -> Staging:
+    """The child rows that count when the batch's files arrive one after another.
+
+    A category or review row counts if its product is stored or is described in
+    its own file or an earlier one; a similar link counts if one file describes
+    both of its ends. Products stay as they are.
+    """
+    described = staging.products.select("file_name", "asin").distinct()
+    since = described.groupBy("asin").agg(F.min("file_name").alias("since"))
+    # One row per file and product, so a product with many reviews is no hot key here.
+    early = staging.reviews.select("file_name", "asin").unionByName(
+        staging.categories.select("file_name", "asin")).distinct() \
+        .join(since, "asin").filter("file_name < since").select("file_name", "asin")
+    early = only_new(early, stored_products, ["asin"])
+    targets = described.withColumnRenamed("asin", "similar_asin")
+    return replace(
+        staging,
+        similar=staging.similar.join(described, ["file_name", "asin"], "left_semi")
+        .join(targets, ["file_name", "similar_asin"], "left_semi"),
+        categories=staging.categories.join(early, ["file_name", "asin"], "left_anti"),
+        reviews=staging.reviews.join(early, ["file_name", "asin"], "left_anti"))
+
+
+def normalize_batch(staging: Staging, stored=None, file_by_file: bool = False) -> dict[str, DataFrame]:
     """The batch's catalog rows with generated ids.
 
     Without ``stored`` this is a full load. With it, only rows whose key is not
     stored yet are returned; stored names keep their ids and new names are
     numbered above the stored maximum; reviews and category links may also
-    name stored products.
+    name stored products. ``file_by_file`` gives the rows that one append per
+    file, in order of file names, would add (see :func:`rows_in_file_order`).
     """
+    children = rows_in_file_order(staging, stored["product"]) if file_by_file else staging
     groups_new = N.build_groups(staging.products, stored and stored["product_group"])
     cats_new = N.build_categories(staging.categories, stored and stored["category"])
     groups_all = groups_new if stored is None else \
@@ -310,11 +335,11 @@ def normalize_batch(staging: Staging, stored=None) -> dict[str, DataFrame]:
         referenced = staging.reviews.select("asin").unionByName(staging.categories.select("asin"))
         known = known.unionByName(stored_keys_among(stored["product"], referenced, ["asin"]))
 
-    links = N.build_product_categories(staging.categories, known) \
+    links = N.build_product_categories(children.categories, known) \
         .join(cats_all.select("category_id", F.col("name").alias("category")), "category") \
         .select("asin", "category_id")
-    edges = N.build_similar_edges(staging.similar, staging.products)
-    reviews = N.build_reviews(staging.reviews, known)
+    edges = N.build_similar_edges(children.similar, staging.products)
+    reviews = N.build_reviews(children.reviews, known)
     customers = N.build_customers(staging.reviews)
 
     tables = {
@@ -395,10 +420,11 @@ def _publish(spark: SparkSession, src_folder: str, dst_folder: str, prefix: str)
 
 
 def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
-                   on_invalid: str = "drop") -> DataFrame:
+                   on_invalid: str = "drop", file_by_file: bool = False) -> DataFrame:
     """Append a dump batch's new rows to the catalog at ``root``.
 
-    All new rows are computed against the stored tables and written to a run
+    With ``file_by_file`` the result is that of appending the batch's files one
+    after another in order of their names, at the cost of one append. All new rows are computed against the stored tables and written to a run
     folder first; only then are their files moved into the catalog, parents
     before children. A rerun after a stop recomputes against what was stored and
     adds only what is still missing. Returns rows added per table.
@@ -409,7 +435,7 @@ def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
     staging = materialize_staging(dump, f"{run}/staged")
     validate_staging(staging, on_invalid)
     quarantine_rejected(staging, root, run)
-    new_rows = normalize_batch(staging, stored)
+    new_rows = normalize_batch(staging, stored, file_by_file)
     write_tables(new_rows, f"{run}/new")
     added = {name: spark.read.parquet(f"{run}/new/{name}.parquet") for name in CATALOG_TABLES}
     counts = catalog_counts(added, "n_added").collect()

@@ -3,10 +3,10 @@
 A file stream over the incoming folder is used only to discover new files
 (``binaryFile`` with just the path selected, so file content is not read by
 the stream). Each micro-batch takes all files that are waiting and appends them
-in order of their paths, one append per file, exactly as a batch append would. The stream's checkpoint
-records which files are done, so a restart skips them; a micro-batch that
-failed half-way is replayed, and the append only adds rows whose key is still
-missing, so a replay adds no duplicates.
+at once, with the result of one append per file in order of their paths. The
+stream's checkpoint records which files are done, so a restart skips them; a
+micro-batch that failed half-way is replayed, and the append only adds rows whose
+key is still missing, so a replay adds no duplicates.
 """
 
 from __future__ import annotations
@@ -29,10 +29,9 @@ def start_dump_loader(spark: SparkSession, incoming: str, catalog_root: str, che
         .option("recursiveFileLookup", "true").load(incoming).select("path")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # One row per new file: a handful of paths, not data.
-        paths = sorted(r.path for r in batch.collect())
-        for path in paths:
-            C.append_catalog(spark, read_dump_text(spark, path), catalog_root).collect()
+        paths = [r.path for r in batch.collect()]  # one row per new file, not data
+        if paths:
+            C.append_catalog(spark, read_dump_text(spark, paths), catalog_root, file_by_file=True)
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now \
