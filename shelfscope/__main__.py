@@ -19,6 +19,7 @@ import argparse
 import sys
 
 from shelfscope.plans import reports as R
+from shelfscope.plans.printed import text_table
 from shelfscope.session import build_session
 from shelfscope.sources import catalog as C
 from shelfscope.sources.dump import read_dump_lines, read_dump_text
@@ -49,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
         reports = R.product_report(tables, args.asin) if args.asin else R.catalog_report(tables)
         for name, df in reports.items():
             print(f"== {name}")
-            df.show(args.rows or max(df.count(), 1), truncate=False)
+            for row in text_table(df.limit(args.rows) if args.rows else df).orderBy("line_no").collect():
+                print(row.line)
         return 0
     dump = read_dump_text(spark, args.input) if args.input else read_dump_lines(spark, args.lines)
     job = {"load": C.load_catalog, "append": C.append_catalog,

@@ -25,8 +25,11 @@ from shelfscope.plans import graph as G
 from shelfscope.plans import model as M
 from shelfscope.plans import reports as R
 from shelfscope.plans import sketches as K
+from shelfscope.plans.printed import printed_reports as _printed_reports
+from shelfscope.plans.recommend import recommend_products as _recommend_products
 from shelfscope.session import new_work_dir
 from shelfscope.sources import catalog as C
+from shelfscope.sources import maintenance as U
 from shelfscope.sources.dump import read_dump_lines
 from shelfscope.streaming import reviews as ST
 from shelfscope.streaming.dump_loader import products_with_group_names, start_dump_loader, write_dump_files
@@ -194,6 +197,21 @@ def delete_customers_categories(spark: SparkSession, data_dir: str) -> DataFrame
         .select("table_name", "n_rows", (F.col("n_before") - F.col("n_rows")).alias("n_deleted"))
 
 
+def update_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored products after the dump's newer titles, ranks and groups were taken over."""
+    return U.update_products(spark, _dump(spark, data_dir), _extended(spark, data_dir))
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dump files one after another; return what each added to every table."""
+    return U.load_files_in_order(spark, _dump(spark, data_dir), _extended(spark, data_dir))
+
+
+def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a catalog in which all rules hold; return the rows kept and removed per table."""
+    return U.repair_catalog(_catalog(spark, data_dir), new_work_dir(spark, "catalog"))
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return _check_constraints(_catalog(spark, data_dir))
 
@@ -256,6 +274,16 @@ def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.as_report_rows(R.catalog_report(_catalog(spark, data_dir)))
 
 
+def printed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report as the lines of a text table, the first four for the most reviewed product."""
+    return _printed_reports(_catalog(spark, data_dir))
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _catalog(spark, data_dir)
+    return _recommend_products(t["review"], t["product_similar"], t["product"])
+
+
 def top_positive_reviews_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_positive_reviews_all(_catalog(spark, data_dir)["review"])
 

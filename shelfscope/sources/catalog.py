@@ -73,15 +73,18 @@ def extend_catalog(spark: SparkSession, below: str, root: str) -> None:
 
 def table_paths(spark: SparkSession, root: str, table: str) -> list[str]:
     """Where the current rows of a table are stored: none, one or several folders or files."""
-    base = current_root(spark, root)
+    return _paths_at(spark, current_root(spark, root), table)
+
+
+def _paths_at(spark: SparkSession, base: str, table: str) -> list[str]:
     fs, own = _fs(spark, table_path(base, table))
     paths = [table_path(base, table)] if fs.exists(own) else []
     fs, marker = _fs(spark, f"{base}/_below")
-    if fs.exists(marker):
+    if fs.exists(marker) and not fs.exists(_fs(spark, f"{base}/_whole/{table}")[1]):
         source = fs.open(marker)
         below = source.readUTF()
         source.close()
-        paths = table_paths(spark, below, table) + paths
+        paths = _paths_at(spark, below, table) + paths
     return paths
 
 
@@ -185,7 +188,7 @@ def write_catalog(tables: dict[str, DataFrame], root: str) -> None:
     moved into ``root`` in parent-to-child order.
     """
     spark = next(iter(tables.values())).sparkSession
-    run = _run_folder(root, "write")
+    run = run_folder(root, "write")
     write_tables({name: tables[name] for name in CATALOG_TABLES}, f"{run}/new")
     tag = run.rsplit("/", 1)[-1]
     for name in CATALOG_TABLES:
@@ -370,7 +373,7 @@ def quarantine_rejected(staging: Staging, root: str, run: str) -> None:
         .parquet(f"{root}/_quarantine/review_lines/run={tag}")
 
 
-def _run_folder(root: str, purpose: str) -> str:
+def run_folder(root: str, purpose: str) -> str:
     return f"{root}/_runs/{purpose}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
@@ -388,7 +391,7 @@ def load_catalog(spark: SparkSession, dump: DataFrame, root: str,
     if any(table_paths(spark, root, name) for name in CATALOG_TABLES):
         append_catalog(spark, dump, root, on_invalid)
         return catalog_counts(read_catalog(spark, root))
-    run = _run_folder(root, "load")
+    run = run_folder(root, "load")
     staging = materialize_staging(dump, f"{run}/staged")
     validate_staging(staging, on_invalid)
     quarantine_rejected(staging, root, run)
@@ -419,44 +422,85 @@ def _publish(spark: SparkSession, src_folder: str, dst_folder: str, prefix: str)
                 raise OSError(f"could not move {status.getPath()} to {target}")
 
 
-def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
-                   on_invalid: str = "drop", file_by_file: bool = False) -> DataFrame:
-    """Append a dump batch's new rows to the catalog at ``root``.
+@dataclass
+class PreparedAppend:
+    """A staged batch and the rows it adds to a catalog, written but not visible there yet."""
+    run: str
+    base: str
+    staging: Staging
+    added: dict[str, DataFrame]
 
-    With ``file_by_file`` the result is that of appending the batch's files one
-    after another in order of their names, at the cost of one append. All new rows are computed against the stored tables and written to a run
-    folder first; only then are their files moved into the catalog, parents
-    before children. A rerun after a stop recomputes against what was stored and
-    adds only what is still missing. Returns rows added per table.
-    """
+
+def prepare_append(spark: SparkSession, dump: DataFrame, root: str,
+                   on_invalid: str = "drop", file_by_file: bool = False) -> PreparedAppend:
+    """Write the rows that a dump batch adds to the catalog at ``root`` to a run folder."""
     base = current_root(spark, root)
     stored = read_catalog(spark, root)
-    run = _run_folder(root, "append")
+    run = run_folder(root, "append")
     staging = materialize_staging(dump, f"{run}/staged")
     validate_staging(staging, on_invalid)
     quarantine_rejected(staging, root, run)
-    new_rows = normalize_batch(staging, stored, file_by_file)
-    write_tables(new_rows, f"{run}/new")
-    added = {name: spark.read.parquet(f"{run}/new/{name}.parquet") for name in CATALOG_TABLES}
-    counts = catalog_counts(added, "n_added").collect()
-    tag = run.rsplit("/", 1)[-1]
+    write_tables(normalize_batch(staging, stored, file_by_file), f"{run}/new")
+    added = {name: spark.read.parquet(table_path(f"{run}/new", name)) for name in CATALOG_TABLES}
+    return PreparedAppend(run, base, staging, added)
+
+
+def publish_append(spark: SparkSession, batch: PreparedAppend) -> None:
+    """Move the files of a prepared append into the catalog, parents before children."""
+    tag = batch.run.rsplit("/", 1)[-1]
     for name in CATALOG_TABLES:
-        _publish(spark, f"{run}/new/{name}.parquet", table_path(base, name), tag)
+        _publish(spark, table_path(f"{batch.run}/new", name), table_path(batch.base, name), tag)
+
+
+def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
+                   on_invalid: str = "drop", file_by_file: bool = False) -> DataFrame:
+    """Append a dump batch's new rows to the catalog at ``root``.
+
+    With ``file_by_file`` the result is that of appending the batch's files one
+    after another in order of their names, at the cost of one append. All new
+    rows are computed against the stored tables and written to a run folder
+    first; only then are their files moved into the catalog, parents before
+    children. A rerun after a stop recomputes against what was stored and adds
+    only what is still missing. Returns rows added per table.
+    """
+    batch = prepare_append(spark, dump, root, on_invalid, file_by_file)
+    counts = catalog_counts(batch.added, "n_added").collect()
+    publish_append(spark, batch)
     return spark.createDataFrame(counts, "table_name string, n_added bigint")
 
 
+def _new_version(spark: SparkSession, root: str) -> str:
+    """A name for the next catalog version, numbered above all committed ones."""
+    fs, committed = _fs(spark, f"{root}/_committed")
+    earlier = [_version_number(st.getPath().getName()) for st in fs.listStatus(committed)] if fs.exists(committed) else []
+    return f"{max(earlier, default=0) + 1}-{uuid.uuid4().hex[:8]}"
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, marker = _fs(spark, path)
+    fs.create(marker, False).close()
+
+
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> None:
+    """Commit a catalog version with new contents for some tables; the others' files stay in use."""
+    version = _new_version(spark, root)
+    folder = f"{root}/_versions/{version}"
+    extend_catalog(spark, root, folder)
+    write_tables(tables, folder)
+    for name in tables:
+        _mark(spark, f"{folder}/_whole/{name}")
+    _mark(spark, f"{root}/_committed/{version}")
+
+
 def replace_catalog(spark: SparkSession, dump: DataFrame, root: str,
                     on_invalid: str = "drop") -> DataFrame:
     """Full refresh: build a new catalog version from the batch and commit it."""
-    fs, committed = _fs(spark, f"{root}/_committed")
-    earlier = [_version_number(st.getPath().getName()) for st in fs.listStatus(committed)] if fs.exists(committed) else []
-    version = f"{max(earlier, default=0) + 1}-{uuid.uuid4().hex[:8]}"
+    version = _new_version(spark, root)
     folder = f"{root}/_versions/{version}"
-    run = _run_folder(root, "replace")
+    run = run_folder(root, "replace")
     staging = materialize_staging(dump, f"{run}/staged")
     validate_staging(staging, on_invalid)
     quarantine_rejected(staging, root, run)
     write_catalog(normalize_batch(staging), folder)
-    fs, marker = _fs(spark, f"{root}/_committed/{version}")
-    fs.create(marker, False).close()
+    _mark(spark, f"{root}/_committed/{version}")
     return catalog_counts(read_catalog(spark, root))
