@@ -445,6 +445,19 @@ def stream_daily_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.daily_avg_rating_table(spark, f"{work}/out")
 
 
+def stream_snapshot_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily ratings read from a snapshot, taken half-way through the stream, and the updates after it.
+
+    The review table is dealt over many files first, which arrive in four or more micro-batches.
+    """
+    work = new_work_dir(spark, "stream_snapshot_reads")
+    files = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    _catalog(spark, data_dir)["review"].repartition(files).write.parquet(f"{work}/incoming")
+    ST.start_daily_avg_rating(ST.review_stream(spark, f"{work}/incoming", files // 4), f"{work}/out",
+                              f"{work}/checkpoint", compact_every=3).awaitTermination()
+    return ST.daily_avg_rating_table(spark, f"{work}/out")
+
+
 def stream_top_reviewers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_top_reviewers")
     t = _catalog(spark, data_dir)

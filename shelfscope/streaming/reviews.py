@@ -45,13 +45,13 @@ def _start(df: DataFrame, sink, checkpoint: str, available_now: bool,
 # --------------------------------------------------------------------------
 
 
-def start_daily_avg_rating(stream: DataFrame, out: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Keep running sums per (asin, review_date)."""
+def start_daily_avg_rating(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+                           compact_every: int | None = None) -> StreamingQuery:
+    """Keep running sums per (asin, review_date); compact them after every ``compact_every`` batches."""
     agg = stream.groupBy("asin", "review_date").agg(
         F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_cnt"),
         F.count(F.lit(1)).alias("n_reviews"))
-    return _start(agg, KeyedUpdateSink(out, ["asin", "review_date"]), checkpoint, available_now)
+    return _start(agg, KeyedUpdateSink(out, ["asin", "review_date"], compact_every), checkpoint, available_now)
 
 
 def compact_updates(spark: SparkSession, out: str, keys: list[str]) -> int:

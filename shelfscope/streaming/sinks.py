@@ -38,15 +38,19 @@ class KeyedUpdateSink:
     :meth:`compact` snapshots the current rows up to the latest batch; reads
     then start from the newest snapshot and only scan the batches after it
     (partition pruning on ``batch_id``), so reads stay cheap on long streams.
+    With ``compact_every`` the running stream does so after every that many batches.
     """
 
-    def __init__(self, folder: str, keys: list[str]):
+    def __init__(self, folder: str, keys: list[str], compact_every: int | None = None):
         self.folder = folder
         self.keys = keys
+        self.compact_every = compact_every
         self.snapshots = f"{folder.rstrip('/')}_snapshots"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(df.sparkSession)
 
     def _latest_snapshot(self, spark: SparkSession) -> int | None:
         jvm = spark.sparkContext._jvm

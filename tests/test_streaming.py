@@ -1,11 +1,13 @@
 """Streaming jobs: results after a stop and a restart equal the batch results."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.plans import reports as R
+from shelfscope.schemas import REVIEW
 from shelfscope.sources.catalog import read_catalog
 from shelfscope.streaming import reviews as ST
 
@@ -96,3 +98,16 @@ def test_validation_restart(spark, small_dir, arrivals, tmp_path):
     assert _same(ST.quarantine_table(spark, bad), judged.filter(F.col("reason").isNotNull()))
     assert _same(ST.clean_table(spark, clean),
                  judged.filter(F.col("reason").isNull()).drop("reason"))
+
+
+def test_snapshot_is_taken_while_rows_still_arrive(spark, tmp_path):
+    day = dt.date(2004, 4, 15)
+    incoming, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for rating in (5, 4, None, 1):
+        spark.createDataFrame([("A", "C", day, rating, 0, 0)], REVIEW).coalesce(1).write.mode("append").parquet(incoming)
+    ST.start_daily_avg_rating(ST.review_stream(spark, incoming, 1), out, str(tmp_path / "checkpoint"),
+                              compact_every=3).awaitTermination()
+    assert [d for d in os.listdir(f"{out}_snapshots") if d.startswith("upto")] == ["upto=2"]
+    assert os.path.isdir(f"{out}/batch_id=3")
+    row = ST.daily_avg_rating_table(spark, out).collect()
+    assert [(r.asin, str(r.avg_rating), r.n_reviews) for r in row] == [("A", "3.33", 4)]
