@@ -1,7 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from shelfscope.llm import exchange, suffixes
 from shelfscope.llm.suffixes import remove_earlier_strings
 
 
@@ -20,7 +23,9 @@ def expected(rows, size):
     return out
 
 
-def test_equals_a_search_of_all_strings(spark):
+@pytest.mark.parametrize("crowd", [suffixes.CROWD, 3])
+def test_equals_a_search_of_all_strings(spark, monkeypatch, crowd):
+    monkeypatch.setattr(suffixes, "CROWD", crowd)
     rng = random.Random(6)
     pieces = ["".join(rng.choice("abé ") for _ in range(rng.choice([20, 90, 120, 300]))) for _ in range(40)]
     texts = [None, "", "short", "x" * 99, "x" * 100, "x" * 3000, "ab" * 2000, "日本" * 80]
@@ -47,3 +52,21 @@ def test_repeated_rows_and_empty_table(spark):
     got = sorted((r.doc_id or 9, r.n_removed) for r in remove_earlier_strings(table).collect())
     assert got == [(1, 0), (1, len(text)), (9, len(text))]
     assert remove_earlier_strings(table.limit(0)).count() == 0
+
+
+def test_common_line_is_not_sorted_as_one():
+    rng = random.Random(3)
+    line = "All rights reserved, wherever you are. "
+    groups = []
+    for g in range(2):
+        texts = ["".join(rng.choices("abcdefgh", k=90)) + line + "".join(rng.choices("abcdefgh", k=90)) for _ in range(300)]
+        groups.append(pa.table({"id": pa.array(range(g, 600, 2)), "tie": pa.array([0] * 300), "text": texts}))
+    asked = pa.concat_tables([suffixes._ask(suffixes._Group(t, 100), g, 1) for g, t in enumerate(groups)])
+    answer = suffixes._judge(asked, 50)
+    windows = pa.concat_tables([suffixes._ask_windows(t, answer.slice(g, 1), g, 1, 100) for g, t in enumerate(groups)])
+    shared = exchange._answer(windows)
+    shared = shared.set_column(1, "bucket", pa.array([1, 1], pa.int32()))
+    for g, t in enumerate(groups):
+        both = pa.concat_tables([answer.slice(g, 1), shared.slice(g, 1)])
+        sent = suffixes._send(suffixes._Group(t, 100), both, g, 1, 100)
+        assert sum(len(h) for h in sent.column("heads").to_pylist()) < 50 * suffixes._HEAD.itemsize
