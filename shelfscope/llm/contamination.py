@@ -1,9 +1,8 @@
 """Finds documents that contain short test items.
 
-Items are partitioned by the size of their n-gram set, because the number of
-minima of a random order (MinHash) that a search needs depends on it: a document
+The search is an exact prefix filter in a random order of n-grams: a document
 that holds the share t of an item's n grams must hold one of the n - ceil(t * n) + 1
-that hash lowest. Those minima are looked up among all n-grams of all
+that hash lowest, so each item has as many minima as its size requires. Those minima are looked up among all n-grams of all
 documents, and each candidate is then verified by exact containment of the words.
 
 Everything is DataFrame operations. Equal texts are judged once.
