@@ -36,7 +36,7 @@ _SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\
 _NOT_SPACE = re.compile("[\x1c-\x1f]")  # str.split() takes these for white space
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in vocabulary files."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = iter(range(0x100, 0x200))
@@ -55,7 +55,7 @@ class Vocabulary:
         ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.tokens = {i: t for t, i in (ids | self.special).items()}
-        letters = _byte_characters()
+        letters = byte_characters()
         self.inner = [ids[c] for c in letters]
         self.last = [ids[c + end] for c in letters]
         #: pair of ids -> (rank, merged id)
@@ -151,7 +151,7 @@ def decode(ids: bytes, tokens: dict[int, str]) -> str:
     return " ".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _slices(column: pa.Array, limit: int) -> Iterator[tuple[int, pa.Array]]:
+def slices_of(column: pa.Array, limit: int) -> Iterator[tuple[int, pa.Array]]:
     """Runs of values whose bytes sum up to about ``limit``."""
     size = np.cumsum(np.asarray(pc.binary_length(column).fill_null(0), dtype=np.int64))
     at = 0
@@ -170,7 +170,7 @@ def _map(docs: DataFrame, column: str, result: str, kind, make) -> DataFrame:
         convert = make()
         for batch in stream:
             values = batch.column(len(others))
-            for at, part in _slices(values, CHUNK):
+            for at, part in slices_of(values, CHUNK):
                 made = pa.array(convert(part.to_pylist()), pa.binary() if kind == BinaryType() else pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(i).slice(at, len(part)) for i in range(len(others))] + [made],

@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, contamination, embeddings, jaccard, language, quality, substrings, suffixes, urls, warc
+from shelfscope.llm import (
+    alignment,
+    bpe,
+    contamination,
+    embeddings,
+    jaccard,
+    language,
+    quality,
+    substrings,
+    suffixes,
+    urls,
+    warc,
+)
+from shelfscope.session import new_work_dir
 
 WHITE_SPACE = r"[ \x09-\x0D]+"
 
@@ -95,3 +108,15 @@ def earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return suffixes.remove_earlier_strings(docs, size=100) \
         .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their links are."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    target = new_work_dir(spark, "aligned")
+    alignment.align_texts(docs, alignment.read_vocabularies()).withColumn(
+        "groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))) \
+        .drop("groups").write.parquet(target)
+    aligned = spark.read.parquet(target)
+    return alignment.rate_links(aligned, alignment.count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
