@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm import (
     alignment,
+    audit,
     bpe,
     contamination,
     embeddings,
     jaccard,
     language,
+    licenses,
     quality,
     substrings,
     suffixes,
@@ -120,3 +122,27 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     aligned = spark.read.parquet(target)
     return alignment.rate_links(aligned, alignment.count_links(aligned)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order of applying them."""
+    flags = audit.failed_filters(_table(spark, folder, "documents"))
+    return audit.order_effects(audit.count_masks(flags, _table(spark, folder, "labels")))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that documents name, and where three set phrases stand in them."""
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    found = licenses.find_phrases(_table(spark, folder, "documents"),
+                                  [(label, phrase) for phrase, label in phrases.items()] + licenses.NOTICES)
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    base = F.filter("spans", lambda s: s["phrase"].isin(*phrases))
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+        *[f(F.transform(base, lambda s: s["first"])).cast("long").alias(name)
+          for f, name in ((F.array_min, "first_word"), (F.array_max, "last_word"))],
+        labels(base).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"))
