@@ -30,9 +30,9 @@ from shelfscope.plans.recommend import recommend_products as _recommend_products
 from shelfscope.session import new_work_dir
 from shelfscope.sources import catalog as C
 from shelfscope.sources import maintenance as U
-from shelfscope.sources.dump import read_dump_lines
+from shelfscope.sources.dump import read_dump_lines, write_dump_files
 from shelfscope.streaming import reviews as ST
-from shelfscope.streaming.dump_loader import products_with_group_names, start_dump_loader, write_dump_files
+from shelfscope.streaming.dump_loader import products_with_group_names, start_dump_loader
 
 
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ the file nor the record may be a window partition.
 Instead lines are cut into fixed blocks of ``block_lines`` consecutive line
 numbers. Inside a block the scan is a running ``max`` window (at most
 ``block_lines`` rows per window partition, whatever the skew). A one-row-per-
-block summary then carries each block's last marker to the blocks after it
-with a second, small window per file. The summary is joined back on
-(file, block); it has ``lines / block_lines`` rows, so adaptive execution
-broadcasts it while it is small and falls back to a sort-merge join after.
+block summary then carries each block's last marker to the blocks after it.
+A huge file has very many blocks as well, so they are scanned the same way:
+``block_lines`` blocks form a section, and only one row per section of a file
+meets in one window. The summary is joined back on (file, block); adaptive
+execution broadcasts it while it is small and falls back to a sort-merge join after.
 
 The lines are shuffled once, by (file, block); the per-block window, the
 summary aggregate and the join all reuse that partitioning.
@@ -44,26 +45,35 @@ def latest_marks(lines: DataFrame, marks: dict[str, Column],
     for name, expr in marks.items():
         base = base.withColumn(f"_m_{name}", expr)
 
-    in_block = W.partitionBy("file_name", "_blk").orderBy("line_no")
-    running = in_block.rowsBetween(W.unboundedPreceding, W.currentRow)
-    whole_block = W.partitionBy("file_name", "_blk")
-    scanned = base.withColumn("_blk_last", F.max("line_no").over(whole_block))
+    running = W.partitionBy("file_name", "_blk").orderBy("line_no").rowsBetween(W.unboundedPreceding, W.currentRow)
+    scanned = base
     for name in marks:
         scanned = scanned.withColumn(f"_in_{name}", F.max(f"_m_{name}").over(running))
 
-    # The last line of each block holds the block's running values: that row
-    # is the block summary, so no second aggregation over the lines is needed.
-    summary = scanned.filter(F.col("line_no") == F.col("_blk_last"))
-    before = W.partitionBy("file_name").orderBy("_blk") \
-        .rowsBetween(W.unboundedPreceding, -1)
-    whole_file = W.partitionBy("file_name")
-    carry = summary.select(
-        "file_name", "_blk",
-        F.max("_blk_last").over(whole_file).alias("file_last_line"),
-        *[F.max(f"_in_{name}").over(before).alias(f"_c_{name}") for name in marks])
+    summary = base.groupBy("file_name", "_blk").agg(
+        F.max("line_no").alias("_last"), *[F.max(f"_m_{name}").alias(f"_m_{name}") for name in marks])
+    carry = _marks_before(summary, list(marks), block_lines)
 
     out = scanned.join(carry, ["file_name", "_blk"], "inner")
     for name in marks:
         out = out.withColumn(name, F.greatest(f"_in_{name}", f"_c_{name}"))
-    drop = ["_blk", "_blk_last"] + [f"_{p}_{name}" for name in marks for p in ("m", "in", "c")]
+    drop = ["_blk"] + [f"_{p}_{name}" for name in marks for p in ("m", "in", "c")]
     return out.drop(*drop)
+
+
+def _marks_before(summary: DataFrame, names: list[str], section_blocks: int) -> DataFrame:
+    """For each block of a file: the latest marks (``_c_*``) of all blocks before it, and ``file_last_line``."""
+    def latest_before(rows: DataFrame, *within: str, order: str, prefix: str) -> DataFrame:
+        before = W.partitionBy(*within).orderBy(order).rowsBetween(W.unboundedPreceding, -1)
+        return rows.select("*", *[F.max(f"_m_{name}").over(before).alias(f"{prefix}{name}") for name in names])
+
+    blocks = summary.withColumn("_section", F.expr(f"_blk div {int(section_blocks)}"))
+    sections = blocks.groupBy("file_name", "_section").agg(
+        F.max("_last").alias("_last"), *[F.max(f"_m_{name}").alias(f"_m_{name}") for name in names])
+    sections = latest_before(sections, "file_name", order="_section", prefix="_s_") \
+        .withColumn("file_last_line", F.max("_last").over(W.partitionBy("file_name"))) \
+        .select("file_name", "_section", "file_last_line", *[f"_s_{name}" for name in names])
+    return latest_before(blocks, "file_name", "_section", order="_blk", prefix="_b_") \
+        .join(sections, ["file_name", "_section"]) \
+        .select("file_name", "_blk", "file_last_line",
+                *[F.greatest(f"_b_{name}", f"_s_{name}").alias(f"_c_{name}") for name in names])

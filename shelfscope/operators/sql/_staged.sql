@@ -40,7 +40,7 @@ staged_products AS (
 similar_lines AS (
   SELECT file_name, line_no, asin,
          string_split_regex(regexp_replace(text, '^\s+|\s+$', '', 'g'), '\s+') AS tokens
-  FROM lenient_lines WHERE asin IS NOT NULL AND starts_with(text, '  similar:')
+  FROM lenient_lines WHERE asin <> '' AND starts_with(text, '  similar:')
 ),
 similar_positions AS (
   SELECT file_name, line_no, asin, tokens, unnest(range(3, len(tokens) + 1)) AS i FROM similar_lines

@@ -1,15 +1,13 @@
 """The stored catalog: seven Parquet tables under one root folder.
 
-Layout: ``<root>/<table>.parquet`` for each table of
-:data:`shelfscope.schemas.CATALOG_SCHEMAS`. A full refresh writes a new
-version under ``<root>/_versions/<id>/`` and then commits it by creating the
-marker ``<root>/_committed/<id>``; readers take the newest committed version
-(or the root itself when nothing was committed), so they see either the old or
-the new catalog, never a mix.
-
-Tables are read with their declared schema after the file's own footer schema
-has been compared with it: a mismatch is an error, never a silent cast or an
-all-NULL column.
+Each change, be it a load, an append or a full refresh, writes new files under
+``<root>/data/<run>/`` and then becomes visible by one commit for all tables (see
+:mod:`shelfscope.sources.commits`). A folder that just holds
+``<root>/<table>.parquet`` for each table is a catalog as well, one without commits.
+
+Files that a commit names were written with the declared schema. Others are
+compared with it before they are read: a mismatch is an error, never a silent
+cast or an all-NULL column.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,30 +26,20 @@ from shelfscope.operators import normalize as N
 from shelfscope.operators.integrity import check_staged_rows
 from shelfscope.operators.records import lenient_lines
 from shelfscope.schemas import CATALOG_KEYS, CATALOG_SCHEMAS, CATALOG_TABLES
-
-# --------------------------------------------------------------------------
-# Paths and versions
-# --------------------------------------------------------------------------
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def current_root(spark: SparkSession, root: str) -> str:
-    """The folder holding the catalog's current tables."""
-    marker_dir = f"{root}/_committed"
-    fs, p = _fs(spark, marker_dir)
-    if not fs.exists(p):
-        return root
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
-    return f"{root}/_versions/{max(names, key=_version_number)}" if names else root
-
-
-def _version_number(name: str) -> int:
-    return int(name.partition("-")[0])
+from shelfscope.sources.commits import (
+    Commit,
+    State,
+    StoredFile,
+    count_commits,
+    file_system,
+    read_state,
+    write_commit,
+)
+
+#: Key columns by which readers can leave files out.
+ID_COLUMNS = ("asin", "customer_id")
+#: A table with fewer files is read whole: finding out what to leave out takes a job of its own.
+MANY_FILES = 32
 
 
 def table_path(root: str, table: str) -> str:
@@ -65,27 +52,7 @@ def extend_catalog(spark: SparkSession, below: str, root: str) -> None:
     The files of ``below`` are read where they lie: nothing is copied, and nothing
     is ever written there.
     """
-    fs, marker = _fs(spark, f"{root}/_below")
-    out = fs.create(marker, False)
-    out.writeUTF(current_root(spark, below))
-    out.close()
-
-
-def table_paths(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Where the current rows of a table are stored: none, one or several folders or files."""
-    return _paths_at(spark, current_root(spark, root), table)
-
-
-def _paths_at(spark: SparkSession, base: str, table: str) -> list[str]:
-    fs, own = _fs(spark, table_path(base, table))
-    paths = [table_path(base, table)] if fs.exists(own) else []
-    fs, marker = _fs(spark, f"{base}/_below")
-    if fs.exists(marker) and not fs.exists(_fs(spark, f"{base}/_whole/{table}")[1]):
-        source = fs.open(marker)
-        below = source.readUTF()
-        source.close()
-        paths = _paths_at(spark, below, table) + paths
-    return paths
+    write_commit(spark, root, Commit(below=(below, count_commits(spark, below))), count_commits(spark, root))
 
 
 # --------------------------------------------------------------------------
@@ -97,36 +64,51 @@ class SchemaMismatch(ValueError):
     """A stored table's files do not carry the declared columns and types."""
 
 
-def read_table(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
-    """A stored table after the footer of each of its files was compared with the declaration."""
-    paths = [paths] if isinstance(paths, str) else paths
-    declared = CATALOG_SCHEMAS[table]
-    want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
+def check_schemas(spark: SparkSession, paths: list[str], table: str) -> None:
+    """Compare the footers of all files below ``paths`` with the table's declaration.
 
-    def check(file: str) -> None:  # Spark reads the footer alone, in a task
+    They are read in parallel by one call per path; Spark then infers the columns
+    of one file for each different kind of footer, normally a single one.
+    """
+    want = [(f.name, f.dataType.simpleString()) for f in CATALOG_SCHEMAS[table].fields]
+    conf = spark._jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    conf.setInt("parquet.metadata.read.parallelism", 32)
+    kinds: dict[str, str] = {}
+    for path in paths:
+        fs, p = file_system(spark, path)
+        for footer in spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooters(conf, fs.getFileStatus(p), True):
+            schema = footer.getParquetMetadata().getFileMetaData().getSchema().toString()
+            kinds.setdefault(schema, footer.getFile().toString())
+    for file in kinds.values():
         got = [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(file).schema.fields]
         if got != want:
             raise SchemaMismatch(f"{table} at {file}: found {got}, declared {want}")
 
-    rows = spark.read.schema(declared).parquet(*paths) if paths else spark.createDataFrame([], declared)
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        list(pool.map(check, rows.inputFiles() if paths else []))
-    return rows
+
+def read_table(spark: SparkSession, paths: str | list[str], table: str, known: list[str] | None = None) -> DataFrame:
+    """A stored table: files at ``paths`` after a check of their schemas, and files ``known`` to have it."""
+    paths = [paths] if isinstance(paths, str) else paths
+    check_schemas(spark, paths, table)
+    every = paths + (known or [])
+    declared = CATALOG_SCHEMAS[table]
+    return spark.read.schema(declared).parquet(*every) if every else spark.createDataFrame([], declared)
 
 
 class Catalog(Mapping):
-    """The seven tables of a catalog root, each read and schema-checked on first use."""
+    """The seven tables as one commit left them; later changes don't show."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state: State | None = None):
         self._spark = spark
         self._root = root
         self._tables: dict[str, DataFrame] = {}
+        self.state = state or read_state(spark, root, CATALOG_TABLES)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in CATALOG_SCHEMAS:
             raise KeyError(table)
         if table not in self._tables:
-            self._tables[table] = read_table(self._spark, table_paths(self._spark, self._root, table), table)
+            self._tables[table] = read_table(self._spark, self.state.found[table], table,
+                                             [f.path for f in self.state.files[table]])
         return self._tables[table]
 
     def __iter__(self):
@@ -135,12 +117,33 @@ class Catalog(Mapping):
     def __len__(self) -> int:
         return len(CATALOG_TABLES)
 
+    def is_empty(self) -> bool:
+        return not any(self.state.found[t] or self.state.files[t] for t in self)
+
+    def near(self, **spans: list[tuple[str, str]]) -> Catalog:
+        """The same catalog without the files that hold no key in any of the ``spans``.
+
+        For each id column given (``asin``, ``customer_id``), tables whose key begins
+        with it lose the files that lie outside all of its pairs (lowest, highest).
+        """
+        files = {t: [f for f in self.state.files[t] if CATALOG_KEYS[t][0] not in spans
+                     or f.may_hold(spans[CATALOG_KEYS[t][0]])] for t in self}
+        return Catalog(self._spark, self._root, replace(self.state, files=files))
+
 
 def read_catalog(spark: SparkSession, root: str) -> Catalog:
-    """The catalog at ``root``; tables are read with their declared schemas when used."""
+    """The catalog at ``root`` as it is now; tables are read with their declared schemas when used."""
     return Catalog(spark, root)
 
 
+def key_spans(keys: DataFrame, parts: int = 200) -> list[tuple[str, str]]:
+    """Up to ``parts`` pairs (lowest, highest) of neighbouring values of a one-column table, all values between them."""
+    column = keys.columns[0]
+    spans = keys.filter(F.col(column).isNotNull()).distinct().repartitionByRange(parts, column) \
+        .groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
+    return [(r[1], r[2]) for r in spans]
+
+
 def catalog_counts(tables: dict[str, DataFrame], column: str = "n_rows") -> DataFrame:
     """One row per table with its row count (all rows, repeats included)."""
     out = None
@@ -162,37 +165,52 @@ def conform(df: DataFrame, table: str) -> DataFrame:
                        for f in CATALOG_SCHEMAS[table].fields])
 
 
-def write_table(df: DataFrame, path: str, table: str, mode: str) -> None:
-    """Write one table; rows sorted by key within files so row-group stats prune."""
-    conform(df, table).sortWithinPartitions(*CATALOG_KEYS[table]) \
-        .write.mode(mode).parquet(path)
+def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, list[StoredFile]]:
+    """Write catalog tables under ``folder``; return their files.
 
-
-def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write catalog tables under ``folder`` as concurrent Spark jobs.
-
-    The tables do not depend on each other's output, so their jobs are
-    submitted together and share the cluster instead of queueing.
+    The tables do not depend on each other's output, so they are written by
+    concurrent jobs. Each file holds a range of keys, so what concerns one product
+    lies in few files; the key goes on after the product, so a very popular one is
+    spread over several.
     """
+    def write(name: str, df: DataFrame) -> None:
+        conform(df, name).repartitionByRange(*CATALOG_KEYS[name]).sortWithinPartitions(*CATALOG_KEYS[name]) \
+            .write.parquet(table_path(folder, name))
+
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = [pool.submit(write_table, df, table_path(folder, name), name, "errorifexists")
-                   for name, df in tables.items()]
-        for f in futures:
-            f.result()
+        for done in [pool.submit(write, name, df) for name, df in tables.items()]:
+            done.result()
+    return describe_files(next(iter(tables.values())).sparkSession, folder, list(tables))
 
 
-def write_catalog(tables: dict[str, DataFrame], root: str) -> None:
-    """Write the seven tables to ``root``, visible parents before children.
+def describe_files(spark: SparkSession, folder: str, tables: list[str]) -> dict[str, list[StoredFile]]:
+    """Row count and key range of each file of the tables under ``folder``, by one job."""
+    found = None
+    for name in tables:
+        key = F.col(CATALOG_KEYS[name][0])
+        part = spark.read.schema(CATALOG_SCHEMAS[name]).parquet(table_path(folder, name)) \
+            .groupBy(F.lit(name).alias("table"), F.col("_metadata.file_name").alias("file")).agg(
+                F.count("*").alias("rows"), F.min(key).cast("string").alias("first"), F.max(key).cast("string").alias("last"))
+        found = part if found is None else found.unionByName(part)
+    files: dict[str, list[StoredFile]] = {name: [] for name in tables}
+    for r in found.orderBy("table", "file").collect():
+        files[r.table].append(StoredFile(f"{table_path(folder, r.table)}/{r.file}", r.rows, r["first"], r["last"]))
+    return files
 
-    The tables are written concurrently into a run folder, then their files are
-    moved into ``root`` in parent-to-child order.
+
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, after: int | None = None) -> None:
+    """Give some tables of a catalog new contents by one commit; the others stay as they are.
+
+    ``after`` is the number of commits that the new contents are based on.
     """
-    spark = next(iter(tables.values())).sparkSession
-    run = run_folder(root, "write")
-    write_tables({name: tables[name] for name in CATALOG_TABLES}, f"{run}/new")
-    tag = run.rsplit("/", 1)[-1]
-    for name in CATALOG_TABLES:
-        _publish(spark, table_path(f"{run}/new", name), table_path(root, name), tag)
+    after = count_commits(spark, root) if after is None else after
+    files = write_tables(tables, data_folder(root, "tables"))
+    write_commit(spark, root, Commit(files=files, whole=list(tables)), after)
+
+
+def write_catalog(tables: dict[str, DataFrame], root: str) -> None:
+    """Make ``root`` a catalog that holds just these seven tables."""
+    replace_tables(next(iter(tables.values())).sparkSession, {name: tables[name] for name in CATALOG_TABLES}, root)
 
 
 # --------------------------------------------------------------------------
@@ -219,36 +237,35 @@ def stage_dump(dump: DataFrame) -> Staging:
 
 
 def materialize_staging(dump: DataFrame, folder: str) -> Staging:
-    """Parse once and write all staged rows to ``folder`` in one job; return them read back.
+    """Parse a batch in one pass and write its staged rows to ``folder``; return them read back.
 
-    The five staged outputs are stacked into one DataFrame (a ``kind`` column,
-    missing columns NULL) and written partitioned by kind, while the parsed
-    lines are persisted so the parse runs once. Everything after reads the
-    written files (partition pruning picks one kind), so lineage stays short and
-    a lost executor only re-reads Parquet.
+    Each line gives a few tagged rows, written by kind. Products are put together
+    from the written lines that describe them. Everything after reads the
+    written files, so lineage stays short and a lost executor only re-reads Parquet.
     """
     spark = dump.sparkSession
-    ann = lenient_lines(dump).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parts = {
-            "products": X.extract_products(ann),
-            "similar": X.extract_similar(ann),
-            "categories": X.extract_categories(ann),
-            "reviews": X.extract_reviews(ann),
-            "rejected": X.rejected_review_lines(ann, with_text=True),
-        }
-        stacked = None
-        for kind, df in parts.items():
-            part = df.withColumn("kind", F.lit(kind))
-            stacked = part if stacked is None else \
-                stacked.unionByName(part, allowMissingColumns=True)
-        stacked.write.mode("overwrite").partitionBy("kind").parquet(folder)
-    finally:
-        ann.unpersist()
+    rows = X.staged_rows(lenient_lines(dump))
+    rows.write.partitionBy("kind").parquet(f"{folder}/lines")
     # An empty batch writes no files, so the schema is given rather than inferred.
-    written = spark.read.schema(stacked.schema).parquet(folder)
-    return Staging(**{kind: written.filter(F.col("kind") == kind).select(*df.columns)
-                      for kind, df in parts.items()})
+    written = spark.read.schema(rows.schema).parquet(f"{folder}/lines")
+    products = X.extract_products(written.filter("kind = 'record'"))
+    products.write.parquet(f"{folder}/products")
+    return read_staging(spark, folder)
+
+
+def read_staging(spark: SparkSession, folder: str) -> Staging:
+    """The staged rows that ``materialize_staging`` wrote to ``folder``."""
+    lines = spark.read.schema(X.STAGED_ROW).parquet(f"{folder}/lines")
+
+    def rows(kind: str, *columns: str) -> DataFrame:
+        return lines.filter(F.col("kind") == kind).select("file_name", "line_no", *columns)
+
+    return Staging(
+        products=spark.read.schema(X.STAGED_PRODUCT).parquet(f"{folder}/products"),
+        similar=rows("similar", "pos", "asin", F.col("value").alias("similar_asin")),
+        categories=rows("category", "pos", "asin", F.col("value").alias("category")),
+        reviews=rows("review", "asin", "customer_id", "review_date", "rating", "votes", "helpful"),
+        rejected=rows("rejected", "asin", F.col("value").alias("reason"), "text"))
 
 
 def validate_staging(staging: Staging, on_invalid: str) -> None:
@@ -373,83 +390,98 @@ def quarantine_rejected(staging: Staging, root: str, run: str) -> None:
         .parquet(f"{root}/_quarantine/review_lines/run={tag}")
 
 
+def _run_name(purpose: str) -> str:
+    return f"{purpose}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
 def run_folder(root: str, purpose: str) -> str:
-    return f"{root}/_runs/{purpose}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    """A new folder for what a run writes besides table files."""
+    return f"{root}/_runs/{_run_name(purpose)}"
+
+
+def data_folder(root: str, purpose: str) -> str:
+    """A new folder for table files."""
+    return f"{root}/data/{_run_name(purpose)}"
 
 
 def load_catalog(spark: SparkSession, dump: DataFrame, root: str,
                  on_invalid: str = "drop") -> DataFrame:
     """Load a dump batch into the catalog at ``root``; return its row counts.
 
-    A catalog that holds rows already, from an earlier load or one that stopped
-    half-way, gets only the rows whose keys it lacks.
+    A catalog that holds rows already gets only the rows whose keys it lacks.
 
     Rejected review lines are quarantined with their text (see
     :func:`quarantine_rejected`); the staged rows and the staged-row summary
     stay in the run folder ``<root>/_runs/<run>``.
     """
-    if any(table_paths(spark, root, name) for name in CATALOG_TABLES):
+    stored = read_catalog(spark, root)
+    if not stored.is_empty():
         append_catalog(spark, dump, root, on_invalid)
         return catalog_counts(read_catalog(spark, root))
-    run = run_folder(root, "load")
+    _load_anew(spark, dump, root, on_invalid, "load", stored.state.commits)
+    return catalog_counts(read_catalog(spark, root))
+
+
+def replace_catalog(spark: SparkSession, dump: DataFrame, root: str,
+                    on_invalid: str = "drop") -> DataFrame:
+    """Full refresh: build all tables from the batch; readers see the old or the new catalog."""
+    _load_anew(spark, dump, root, on_invalid, "replace", count_commits(spark, root))
+    return catalog_counts(read_catalog(spark, root))
+
+
+def _load_anew(spark: SparkSession, dump: DataFrame, root: str, on_invalid: str, purpose: str, after: int) -> None:
+    run = run_folder(root, purpose)
     staging = materialize_staging(dump, f"{run}/staged")
     validate_staging(staging, on_invalid)
     quarantine_rejected(staging, root, run)
     N.load_summary(staging.products, staging.similar, staging.categories, staging.reviews) \
         .write.parquet(f"{run}/load_summary.parquet")
-    tables = normalize_batch(staging)
-    write_catalog(tables, root)
-    return catalog_counts(read_catalog(spark, root))
-
-
-def _publish(spark: SparkSession, src_folder: str, dst_folder: str, prefix: str) -> None:
-    """Move the Parquet files this run wrote in ``src_folder`` into a table folder.
-
-    A rename per file on the same file system, the same commit step Spark's
-    file committer uses; the rows are never rewritten.
-    """
-    jvm = spark.sparkContext._jvm
-    fs, src = _fs(spark, src_folder)
-    _, dst = _fs(spark, dst_folder)
-    if fs.exists(dst) and not fs.getFileStatus(dst).isDirectory():
-        raise ValueError(f"{dst_folder} is a single file; appends need a table folder")
-    fs.mkdirs(dst)
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        if name.endswith(".parquet"):
-            target = jvm.org.apache.hadoop.fs.Path(dst, f"{prefix}-{name}")
-            if not fs.rename(status.getPath(), target):
-                raise OSError(f"could not move {status.getPath()} to {target}")
+    files = write_tables(normalize_batch(staging), data_folder(root, purpose))
+    write_commit(spark, root, Commit(files=files, whole=list(CATALOG_TABLES), staged=f"{run}/staged"), after)
 
 
 @dataclass
 class PreparedAppend:
     """A staged batch and the rows it adds to a catalog, written but not visible there yet."""
     run: str
-    base: str
+    root: str
+    after: int
     staging: Staging
+    files: dict[str, list[StoredFile]]
     added: dict[str, DataFrame]
 
 
+def _concerned(stored: Catalog, staging: Staging) -> Catalog:
+    """``stored`` without the files that hold no key of the batch."""
+    many = [c for c in ID_COLUMNS if any(
+        len(stored.state.files[t]) >= MANY_FILES for t in stored if CATALOG_KEYS[t][0] == c)]
+    sources = {"asin": (staging.products, staging.similar, staging.categories, staging.reviews),
+               "customer_id": (staging.reviews,)}
+    spans = {}
+    for column in many:
+        first, *others = [rows.select(column) for rows in sources[column]]
+        for rows in others:
+            first = first.unionByName(rows)
+        spans[column] = key_spans(first)
+    return stored.near(**spans) if spans else stored
+
+
 def prepare_append(spark: SparkSession, dump: DataFrame, root: str,
                    on_invalid: str = "drop", file_by_file: bool = False) -> PreparedAppend:
-    """Write the rows that a dump batch adds to the catalog at ``root`` to a run folder."""
-    base = current_root(spark, root)
+    """Write the rows that a dump batch adds to the catalog at ``root``, not visible there yet."""
     stored = read_catalog(spark, root)
     run = run_folder(root, "append")
     staging = materialize_staging(dump, f"{run}/staged")
     validate_staging(staging, on_invalid)
     quarantine_rejected(staging, root, run)
-    write_tables(normalize_batch(staging, stored, file_by_file), f"{run}/new")
-    added = {name: spark.read.parquet(table_path(f"{run}/new", name)) for name in CATALOG_TABLES}
-    return PreparedAppend(run, base, staging, added)
+    files = write_tables(normalize_batch(staging, _concerned(stored, staging), file_by_file), data_folder(root, "append"))
+    added = {name: read_table(spark, [], name, [f.path for f in files[name]]) for name in CATALOG_TABLES}
+    return PreparedAppend(run, root, stored.state.commits, staging, files, added)
 
 
 def publish_append(spark: SparkSession, batch: PreparedAppend) -> None:
-    """Move the files of a prepared append into the catalog, parents before children."""
-    tag = batch.run.rsplit("/", 1)[-1]
-    for name in CATALOG_TABLES:
-        _publish(spark, table_path(f"{batch.run}/new", name), table_path(batch.base, name), tag)
+    """Make all rows of a prepared append visible at once."""
+    write_commit(spark, batch.root, Commit(files=batch.files, staged=f"{batch.run}/staged"), batch.after)
 
 
 def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
@@ -458,49 +490,11 @@ def append_catalog(spark: SparkSession, dump: DataFrame, root: str,
 
     With ``file_by_file`` the result is that of appending the batch's files one
     after another in order of their names, at the cost of one append. All new
-    rows are computed against the stored tables and written to a run folder
-    first; only then are their files moved into the catalog, parents before
-    children. A rerun after a stop recomputes against what was stored and adds
-    only what is still missing. Returns rows added per table.
+    rows are computed against the stored tables and written first; one commit
+    then shows them in all seven tables. A run that stopped before it has changed
+    nothing, one that is repeated adds nothing. Returns rows added per table.
     """
     batch = prepare_append(spark, dump, root, on_invalid, file_by_file)
-    counts = catalog_counts(batch.added, "n_added").collect()
     publish_append(spark, batch)
-    return spark.createDataFrame(counts, "table_name string, n_added bigint")
-
-
-def _new_version(spark: SparkSession, root: str) -> str:
-    """A name for the next catalog version, numbered above all committed ones."""
-    fs, committed = _fs(spark, f"{root}/_committed")
-    earlier = [_version_number(st.getPath().getName()) for st in fs.listStatus(committed)] if fs.exists(committed) else []
-    return f"{max(earlier, default=0) + 1}-{uuid.uuid4().hex[:8]}"
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    fs, marker = _fs(spark, path)
-    fs.create(marker, False).close()
-
-
-def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> None:
-    """Commit a catalog version with new contents for some tables; the others' files stay in use."""
-    version = _new_version(spark, root)
-    folder = f"{root}/_versions/{version}"
-    extend_catalog(spark, root, folder)
-    write_tables(tables, folder)
-    for name in tables:
-        _mark(spark, f"{folder}/_whole/{name}")
-    _mark(spark, f"{root}/_committed/{version}")
-
-
-def replace_catalog(spark: SparkSession, dump: DataFrame, root: str,
-                    on_invalid: str = "drop") -> DataFrame:
-    """Full refresh: build a new catalog version from the batch and commit it."""
-    version = _new_version(spark, root)
-    folder = f"{root}/_versions/{version}"
-    run = run_folder(root, "replace")
-    staging = materialize_staging(dump, f"{run}/staged")
-    validate_staging(staging, on_invalid)
-    quarantine_rejected(staging, root, run)
-    write_catalog(normalize_batch(staging), folder)
-    _mark(spark, f"{root}/_committed/{version}")
-    return catalog_counts(read_catalog(spark, root))
+    return spark.createDataFrame([(name, sum(f.rows for f in batch.files[name])) for name in CATALOG_TABLES],
+                                 "table_name string, n_added bigint")

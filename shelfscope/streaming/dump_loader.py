@@ -3,10 +3,10 @@
 A file stream over the incoming folder is used only to discover new files
 (``binaryFile`` with just the path selected, so file content is not read by
 the stream). Each micro-batch takes all files that are waiting and appends them
-at once, with the result of one append per file in order of their paths. The
-stream's checkpoint records which files are done, so a restart skips them; a
-micro-batch that failed half-way is replayed, and the append only adds rows whose
-key is still missing, so a replay adds no duplicates.
+at once, with the result of one append per file in order of their names. The
+stream's checkpoint records which files are done, so a restart skips them. An
+append shows all its rows by one commit: a micro-batch that stopped before it is
+replayed on the catalog it began with, and one that stopped after it adds nothing.
 """
 
 from __future__ import annotations
@@ -39,12 +39,6 @@ def start_dump_loader(spark: SparkSession, incoming: str, catalog_root: str, che
     return writer.start()
 
 
-def write_dump_files(lines: DataFrame, folder: str) -> None:
-    """Write dump lines as text files, one in a subfolder of ``folder`` for each ``file_name``."""
-    lines.repartition("file_name").sortWithinPartitions("file_name", "line_no") \
-        .select("file_name", "line").write.partitionBy("file_name").text(folder)
-
-
 def products_with_group_names(spark: SparkSession, catalog_root: str) -> DataFrame:
     """The catalog's products with their group names (NULL when the group is missing)."""
     t = C.read_catalog(spark, catalog_root)

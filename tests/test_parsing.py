@@ -10,7 +10,9 @@ from shelfscope.operators import extract as X
 from shelfscope.operators import strict as S
 from shelfscope.operators.records import lenient_lines, strict_lines
 from shelfscope.sources import catalog as C
-from shelfscope.sources.dump import read_dump_lines, read_dump_text
+from shelfscope.schemas import DUMP_LINES
+from shelfscope.session import new_work_dir
+from shelfscope.sources.dump import read_dump_lines, read_dump_text, write_dump_files
 
 
 def products(spark, text):
@@ -60,7 +62,7 @@ def test_review_lines(spark):
             "    not a review\n"
             "   |Cat[1]\n\n")
     ann = lenient_lines(lines_df(spark, text))
-    reviews = X.extract_reviews(ann).collect()
+    reviews = X.extract_reviews(ann).orderBy("line_no").collect()
     assert [(r.customer_id, r.review_date, r.rating, r.votes, r.helpful) for r in reviews] == [
         ("CB", date(2003, 2, 3), 4, 2, 3), ("CD", date(2003, 2, 4), 6, 1, 1)]
     reasons = {r.line_no: r.reason for r in X.rejected_review_lines(ann).collect()}
@@ -109,6 +111,7 @@ def test_text_source_round_trip(spark, small_dir, tmp_path):
     try:
         back = read_dump_text(spark, str(tmp_path))
         assert back.rdd.getNumPartitions() > 4
+        back = back.withColumn("file_name", F.regexp_extract("file_name", "[^/]+$", 0))
         assert back.exceptAll(dump).count() == 0 and dump.exceptAll(back).count() == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -149,6 +152,36 @@ def test_repeated_products_first_wins(spark):
 def test_text_source_keeps_cr_and_last_line(spark, tmp_path):
     # Made-up CRLF file whose last line has no line break.
     (tmp_path / "crlf.txt").write_bytes(b"Id: 1\r\nASIN: A1\r\n\r\nASIN: A2")
-    rows = sorted(tuple(r) for r in read_dump_text(spark, str(tmp_path / "crlf.txt")).collect())
-    assert rows == [("crlf.txt", 1, "Id: 1\r"), ("crlf.txt", 2, "ASIN: A1\r"),
-                    ("crlf.txt", 3, "\r"), ("crlf.txt", 4, "ASIN: A2")]
+    path = str(tmp_path / "crlf.txt")
+    rows = sorted(tuple(r) for r in read_dump_text(spark, path).collect())
+    name = f"file:{path}"
+    assert rows == [(name, 1, "Id: 1\r"), (name, 2, "ASIN: A1\r"), (name, 3, "\r"), (name, 4, "ASIN: A2")]
+
+
+def test_written_dump_files_keep_their_names(spark, tmp_path):
+    # Made-up names whose paths sort otherwise than the names do, or need escaping.
+    names = ["dump.txt", "dump.txt.1", "a b+c%.txt", "x=y#é.txt"]
+    lines = spark.createDataFrame([(n, i, f"line {i}") for n in names for i in (1, 2, 3)], DUMP_LINES)
+    write_dump_files(lines, str(tmp_path / "dumps"))
+    back = read_dump_text(spark, str(tmp_path / "dumps"))
+    assert sorted(back.collect()) == sorted(lines.collect())
+
+
+def test_similar_ids_of_an_empty_asin_are_skipped(spark):
+    # A made-up record that gives its ASIN, takes it back and gives another.
+    text = ("ASIN: A1\n  similar: 1  B1\nASIN:\n  similar: 1  B2\n   |Books[1]\n"
+            "    2003-7-4  cutomer: CA  rating: 5  votes: 1  helpful: 1\nASIN: A2\n  similar: 1  B3\n\n")
+    staged = C.materialize_staging(lines_df(spark, text), new_work_dir(spark, "empty-asin"))
+    lazy = C.stage_dump(lines_df(spark, text))
+    for rows in (staged, lazy):
+        assert sorted((r.asin, r.similar_asin) for r in rows.similar.collect()) == [("A1", "B1"), ("A2", "B3")]
+        assert [r.asin for r in rows.categories.collect()] == [r.asin for r in rows.reviews.collect()] == [""]
+
+
+def test_one_pass_stages_the_same_rows(spark, small_dir):
+    dump = read_dump_lines(spark, f"{small_dir}/dump_lines.parquet")
+    lazy, written = C.stage_dump(dump), C.materialize_staging(dump, new_work_dir(spark, "one-pass"))
+    for kind in ("products", "similar", "categories", "reviews", "rejected"):
+        a, b = getattr(lazy, kind), getattr(written, kind)
+        assert a.columns == b.columns and a.count() == b.count() > 0, kind
+        assert a.exceptAll(b).isEmpty(), kind

@@ -1,5 +1,7 @@
 """Catalog storage: schema checks, raising on bad rows, atomic full refresh, extended catalogs."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from golden import GOLDEN, lines_df
 from shelfscope.session import new_work_dir
 from shelfscope.operators.integrity import cascade_delete
 from shelfscope.sources import catalog as C
+from shelfscope.sources.commits import CommitConflict
 from shelfscope.sources.dump import read_dump_text
 
 
@@ -43,7 +46,6 @@ def test_replace_swaps_whole_catalog(spark, small_dir):
              for r in C.replace_catalog(spark, lines_df(spark, GOLDEN), root).collect()}
     assert after == {"product_group": 5, "product": 5, "reviewer": 6, "category": 7,
                      "product_category": 9, "product_similar": 7, "review": 9}
-    assert C.current_root(spark, root) != root
     # The old tables are still in place, untouched.
     assert C.read_catalog(spark, small_dir)["review"].count() == before["review"]
 
@@ -115,13 +117,112 @@ def test_dump_files_of_one_name_stay_apart(spark, tmp_path):
     assert sorted(r.asin for r in C.stage_dump(dump).products.collect()) == ["A1", "B1"]
 
 
-def test_refreshes_in_one_second_keep_their_order(spark, tmp_path):
+def rows_of(catalog):
+    return {name: sorted(map(str, catalog[name].collect())) for name in catalog}
+
+
+def test_append_that_stops_shows_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "catalog")
+    C.load_catalog(spark, lines_df(spark, GOLDEN), root)
+    before = rows_of(C.read_catalog(spark, root))
+    extra = lines_df(spark, GOLDEN.replace("P000000001", "Q000000001"))
+    written = []
+
+    def stop_between_tables(df, path, *args, **kwargs):
+        if len(written) == 4:
+            raise OSError("stopped for the test")
+        written.append(path)
+        return real(df, path, *args, **kwargs)
+
+    real = type(extra.write).parquet
+    with monkeypatch.context() as patch:
+        patch.setattr(type(extra.write), "parquet", stop_between_tables)
+        with pytest.raises(OSError):
+            C.append_catalog(spark, extra, root)
+    assert written and rows_of(C.read_catalog(spark, root)) == before
+    C.prepare_append(spark, extra, root)  # stops just before its commit
+    assert rows_of(C.read_catalog(spark, root)) == before
+
+    C.append_catalog(spark, extra, root)
+    other = str(tmp_path / "other")
+    C.load_catalog(spark, lines_df(spark, GOLDEN), other)
+    C.append_catalog(spark, extra, other)
+    after = rows_of(C.read_catalog(spark, root))
+    assert after == rows_of(C.read_catalog(spark, other)) != before
+    assert all(r.n_added == 0 for r in C.append_catalog(spark, extra, root).collect())
+
+
+def test_second_of_two_concurrent_appends_is_refused(spark, tmp_path):
+    root = str(tmp_path / "catalog")
+    a, b = (C.prepare_append(spark, lines_df(spark, GOLDEN), root) for _ in range(2))
+    C.publish_append(spark, a)
+    with pytest.raises(CommitConflict):
+        C.publish_append(spark, b)
+    assert C.read_catalog(spark, root)["product"].count() == 5
+    assert not [f for f in (tmp_path / "catalog" / "_commits").iterdir() if "json" not in f.name]
+
+
+def test_open_catalog_does_not_change(spark, tmp_path):
     root = str(tmp_path / "catalog")
-    for k in range(11):
-        marker = tmp_path / "catalog" / "_committed" / f"{k}-{'z' if k < 10 else 'a'}"
-        marker.parent.mkdir(parents=True, exist_ok=True)
-        marker.touch()
-    assert C.current_root(spark, root).endswith("/10-a")
+    C.load_catalog(spark, lines_df(spark, GOLDEN), root)
+    old = C.read_catalog(spark, root)
+    C.replace_catalog(spark, lines_df(spark, "ASIN: A1\n  title: T\n\n"), root)
+    assert old["review"].count() == 9 and old["product"].count() == 5
+    assert C.read_catalog(spark, root)["product"].count() == 1
+
+
+def test_thousands_of_files_are_checked_at_once(spark, tmp_path):
+    path = tmp_path / "reviewer.parquet"
+    one = tmp_path / "one"
+    spark.createDataFrame([("CA",)], "customer_id string").coalesce(1).write.parquet(str(one))
+    source = next(one.glob("*.parquet"))
+    path.mkdir()
+    for k in range(5000):
+        os.link(source, path / f"{k}.parquet")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("check", "schema check")
+    C.check_schemas(spark, [str(path)], "reviewer")
+    assert len(tracker.getJobIdsForGroup("check")) <= 1
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.createDataFrame([(1,)], "customer_id int").coalesce(1).write.mode("append").parquet(str(path))
+    with pytest.raises(C.SchemaMismatch):
+        C.check_schemas(spark, [str(path)], "reviewer")
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, small_dir):
+    """A stored catalog written anew in many files."""
+    root = new_work_dir(spark, "many-files")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    C.write_catalog(C.read_catalog(spark, small_dir), root)
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    return root
+
+
+def test_one_product_lies_in_few_files(spark, small_dir, many_files):
+    stored = C.read_catalog(spark, many_files)
+    assert len(stored.state.files["review"]) > 30
+    rows = C.read_catalog(spark, small_dir)["review"]
+    for asin, most in ((r.asin, 2 + 40 * r.n // rows.count()) for r in
+                       rows.groupBy("asin").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "asin").limit(3).collect()):
+        near = stored.near(asin=[(asin, asin)])
+        assert 0 < len(near.state.files["review"]) <= most + 1
+        assert near["review"].filter(F.col("asin") == asin).count() == rows.filter(F.col("asin") == asin).count()
+
+
+def test_small_append_reads_only_files_that_may_hold_its_keys(spark, many_files):
+    root = new_work_dir(spark, "small-append")
+    C.extend_catalog(spark, many_files, root)
+    stored = C.read_catalog(spark, root)
+    dump = lines_df(spark, GOLDEN)  # all its ids lie between two stored ones
+    near = C._concerned(stored, C.materialize_staging(dump, new_work_dir(spark, "staged")))
+    assert len(near.state.files["review"]) <= 2 < 30 < len(stored.state.files["review"])
+    assert len(near.state.files["category"]) == len(stored.state.files["category"])
+    added = {r.table_name: r.n_added for r in C.append_catalog(spark, dump, root).collect()}
+    assert added["product"] == 5 and added["review"] == 9
+    assert sum(r.n_added for r in C.append_catalog(spark, dump, root).collect()) == 0
 
 
 def test_cascade_of_customers_and_categories(spark, tmp_path):
