@@ -21,23 +21,34 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return quality.score(docs, rules).filter("score >= 0.5").select(docs.columns)
 
 
+def _row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``row_key``: the id, or a hash of id and text where an id is missing or repeated."""
+    target = new_work_dir(spark, "repeated-ids")
+    docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").write.parquet(target)
+    unclear = spark.read.parquet(target).select(F.col("doc_id").alias("unclear_id"), F.lit(True).alias("unclear"))
+    if unclear.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    return docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("unclear_id")), "left").select(
+        *docs.columns, F.when(F.col("unclear"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")).alias("row_key"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones.
+    """Keep one document of each group of similar ones, that with the smallest id.
 
-    Rows that repeat an id count as one document, of which one row stays; rows
-    without an id all stay.
+    Rows that share an id, or have none, are documents of their own, judged by
+    their texts; of rows with the same id and text, one stays.
     """
-    groups = jaccard.similar_documents(docs)
+    keyed = _row_keys(spark, docs)
+    groups = jaccard.similar_documents(keyed, id_column="row_key")
     target = new_work_dir(spark, "similar")
-    groups.filter("doc_id is not null").groupBy("doc_id").agg(
-        F.min(F.col("component_id")).alias("first"), F.count("*").alias("n")) \
-        .filter("doc_id != first or n > 1").write.parquet(target)
+    groups.groupBy("row_key").agg(F.min("component_id").alias("first"), F.count("*").alias("n")) \
+        .filter("row_key != first or n > 1").write.parquet(target)
     found = spark.read.parquet(target)
-    several = found.filter("doc_id = first").select("doc_id")
-    once = docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    several = found.filter("row_key = first").select("row_key")
+    once = keyed.join(found.select("row_key"), "row_key", "left_anti").select(docs.columns)
     if several.isEmpty():
         return once
-    return once.unionByName(docs.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    return once.unionByName(keyed.join(several, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
