@@ -6,14 +6,15 @@ point to): a shuffle join would send all of that key's rows to one task.
 
 The hot keys are estimated first, in one pass over the key column. A key is hot
 when it holds more than 1/P of the rows, P being the shuffle partition count, so
-there are at most P of them. Rows with a hot key get one of P salts, and the
-dimension rows of hot keys are repeated for each salt. The big table is then read
-and shuffled once. Which keys count as hot never changes the result.
+there are at most P of them. Rows with a hot key get one of a few salts, the more
+the larger the key's share, and the dimension rows of hot keys are repeated for
+each salt: about 2 P rows more in all. The big table is then read and shuffled
+once. Which keys count as hot never changes the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,12 +22,23 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(big: DataFrame, key: str, parts: int | None = None) -> list:
-    """Keys that hold more than about 1/``parts`` of ``big``'s rows (at most ``parts`` keys)."""
+def hot_keys(big: DataFrame, key: str, parts: int | None = None) -> dict:
+    """Keys that hold more than about 1/``parts`` of ``big``'s rows, each with how many such parts it fills."""
     p = min(_parts(big, parts), 10_000)
     top, rows = big.filter(F.col(key).isNotNull()).agg(
         F.expr(f"approx_top_k({key}, {p}, {10 * p})"), F.count("*")).first()
-    return [r["item"] for r in top or [] if r["count"] * p > rows]
+    return {r["item"]: min(-(-r["count"] * p // rows), p) for r in top or [] if r["count"] * p > rows}
+
+
+def _salts(key: str, hot: dict) -> Column:
+    """The number of salts of each row's key: a power of two for hot ones, so few lists of keys are compared."""
+    by_number: dict[int, list] = {}
+    for value, filled in hot.items():
+        by_number.setdefault(1 << (filled - 1).bit_length(), []).append(value)
+    salts = F.lit(1)
+    for number, values in by_number.items():
+        salts = F.when(F.col(key).isin(values), F.lit(number)).otherwise(salts)
+    return salts
 
 
 def join_splitting_hot_keys(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
@@ -41,9 +53,7 @@ def join_splitting_hot_keys(big: DataFrame, dim: DataFrame, key: str, how: str =
     hot = hot_keys(big, key, parts)
     if not hot:
         return big.join(dim, key, how)
-    salts = _parts(big, parts)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    spread = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(0))
-    last = F.when(is_hot, F.lit(salts - 1)).otherwise(F.lit(0)).cast("long")
-    repeated = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    salts = _salts(key, hot)
+    spread = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), salts))
+    repeated = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts.cast("long") - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")

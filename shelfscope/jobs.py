@@ -23,9 +23,13 @@ from shelfscope.operators.records import lenient_lines
 from shelfscope.plans import batch as B
 from shelfscope.plans import graph as G
 from shelfscope.plans import model as M
+from shelfscope.plans import patterns as P
 from shelfscope.plans import reports as R
 from shelfscope.plans import sketches as K
+from shelfscope.plans.backtest import backtest_recommendations as _backtest
+from shelfscope.plans.fair_ratings import adjusted_product_ratings as adjusted_ratings
 from shelfscope.plans.printed import printed_reports as _printed_reports
+from shelfscope.plans.running import reviewer_counts, top_reviewers
 from shelfscope.plans.recommend import recommend_products as _recommend_products
 from shelfscope.session import new_work_dir
 from shelfscope.sources import catalog as C
@@ -167,10 +171,11 @@ def replace_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_reviewers_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top reviewers per group once a dump is appended: the counts before it, brought up to date."""
     root = _extended(spark, data_dir)
-    C.append_catalog(spark, _dump(spark, data_dir), root).collect()
-    t = C.read_catalog(spark, root)
-    return R.top_reviewers_by_group(t["review"], t["product"], t["product_group"])
+    reviewer_counts(spark, root)
+    C.append_catalog(spark, _dump(spark, data_dir), root)
+    return top_reviewers(spark, root)
 
 
 def stream_load_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,11 +212,30 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.load_files_in_order(spark, _dump(spark, data_dir), _extended(spark, data_dir))
 
 
+def undo_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all dump files one after another, then take the first one back out; return what that changed."""
+    root, dump = _extended(spark, data_dir), _dump(spark, data_dir)
+    U.load_files_in_order(spark, dump, root)
+    return U.undo_file(spark, root, dump.agg(F.min("file_name")).first()[0])
+
+
 def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a catalog in which all rules hold; return the rows kept and removed per table."""
     return U.repair_catalog(_catalog(spark, data_dir), new_work_dir(spark, "catalog"))
 
 
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of every product, the dump's files applied one after another, written as a table."""
+    t, target = _catalog(spark, data_dir), new_work_dir(spark, "product_history")
+    U.product_history(_dump(spark, data_dir), t["product"], t["product_group"]).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def compact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored catalog in few files arranged by product; return rows and files per table."""
+    return U.compact_catalog(spark, _extended(spark, data_dir))
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return _check_constraints(_catalog(spark, data_dir))
 
@@ -422,6 +446,24 @@ def approx_top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.approx_top_reviewers(_catalog(spark, data_dir)["review"])
 
 
+def adjusted_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product scores without the leniency or harshness of their reviewers."""
+    return adjusted_ratings(_catalog(spark, data_dir)["review"])
+
+
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.rating_shifts(_catalog(spark, data_dir)["review"])
+
+
+def review_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.review_core(_catalog(spark, data_dir)["review"])
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _catalog(spark, data_dir)
+    return _backtest(t["review"], t["product_similar"], t["product"])
+
+
 def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on reviews before 2006, save the model, predict the later held-out reviews."""
     folder = new_work_dir(spark, "rating_model")

@@ -165,17 +165,17 @@ def conform(df: DataFrame, table: str) -> DataFrame:
                        for f in CATALOG_SCHEMAS[table].fields])
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, list[StoredFile]]:
+def write_tables(tables: dict[str, DataFrame], folder: str, arranged: bool = False) -> dict[str, list[StoredFile]]:
     """Write catalog tables under ``folder``; return their files.
 
     The tables do not depend on each other's output, so they are written by
     concurrent jobs. Each file holds a range of keys, so what concerns one product
     lies in few files; the key goes on after the product, so a very popular one is
-    spread over several.
+    spread over several. Tables that are ``arranged`` already keep their partitions.
     """
     def write(name: str, df: DataFrame) -> None:
-        conform(df, name).repartitionByRange(*CATALOG_KEYS[name]).sortWithinPartitions(*CATALOG_KEYS[name]) \
-            .write.parquet(table_path(folder, name))
+        rows = df if arranged else conform(df, name).repartitionByRange(*CATALOG_KEYS[name])
+        rows.sortWithinPartitions(*CATALOG_KEYS[name]).write.parquet(table_path(folder, name))
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         for done in [pool.submit(write, name, df) for name, df in tables.items()]:
@@ -198,13 +198,14 @@ def describe_files(spark: SparkSession, folder: str, tables: list[str]) -> dict[
     return files
 
 
-def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, after: int | None = None) -> None:
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, after: int | None = None,
+                   arranged: bool = False) -> None:
     """Give some tables of a catalog new contents by one commit; the others stay as they are.
 
     ``after`` is the number of commits that the new contents are based on.
     """
     after = count_commits(spark, root) if after is None else after
-    files = write_tables(tables, data_folder(root, "tables"))
+    files = write_tables(tables, data_folder(root, "tables"), arranged)
     write_commit(spark, root, Commit(files=files, whole=list(tables)), after)
 
 
@@ -437,7 +438,7 @@ def _load_anew(spark: SparkSession, dump: DataFrame, root: str, on_invalid: str,
     N.load_summary(staging.products, staging.similar, staging.categories, staging.reviews) \
         .write.parquet(f"{run}/load_summary.parquet")
     files = write_tables(normalize_batch(staging), data_folder(root, purpose))
-    write_commit(spark, root, Commit(files=files, whole=list(CATALOG_TABLES), staged=f"{run}/staged"), after)
+    write_commit(spark, root, Commit(files=files, whole=list(CATALOG_TABLES)), after)
 
 
 @dataclass
@@ -446,6 +447,7 @@ class PreparedAppend:
     run: str
     root: str
     after: int
+    file_by_file: bool
     staging: Staging
     files: dict[str, list[StoredFile]]
     added: dict[str, DataFrame]
@@ -476,12 +478,13 @@ def prepare_append(spark: SparkSession, dump: DataFrame, root: str,
     quarantine_rejected(staging, root, run)
     files = write_tables(normalize_batch(staging, _concerned(stored, staging), file_by_file), data_folder(root, "append"))
     added = {name: read_table(spark, [], name, [f.path for f in files[name]]) for name in CATALOG_TABLES}
-    return PreparedAppend(run, root, stored.state.commits, staging, files, added)
+    return PreparedAppend(run, root, stored.state.commits, file_by_file, staging, files, added)
 
 
 def publish_append(spark: SparkSession, batch: PreparedAppend) -> None:
     """Make all rows of a prepared append visible at once."""
-    write_commit(spark, batch.root, Commit(files=batch.files, staged=f"{batch.run}/staged"), batch.after)
+    staged = f"{batch.run}/staged" if batch.file_by_file else None
+    write_commit(spark, batch.root, Commit(files=batch.files, staged=staged), batch.after)
 
 
 def append_catalog(spark: SparkSession, dump: DataFrame, root: str,

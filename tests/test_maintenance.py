@@ -2,11 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from golden import GOLDEN, lines_df
+from shelfscope import jobs
 from shelfscope.operators.integrity import check_constraints
 from shelfscope.plans.printed import NO_ROWS, text_table
-from shelfscope.schemas import CATALOG_SCHEMAS
+from shelfscope.plans.reports import top_reviewers_by_group
+from shelfscope.plans.running import _latest, top_reviewers
+from shelfscope.schemas import CATALOG_SCHEMAS, PRODUCT, PRODUCT_GROUP
 from shelfscope.session import new_work_dir
 from shelfscope.sources import catalog as C
 from shelfscope.sources import maintenance as U
@@ -91,3 +96,96 @@ def test_text_table(spark):
     assert [r.line for r in lines] == [
         "title      | n   ", "-" * 17, "é          | 10  ", "None       | 7   ", "long title | None", "-" * 17]
     assert [tuple(r) for r in text_table(rows.limit(0)).collect()] == [(1, NO_ROWS)]
+
+
+def test_history_follows_every_update(spark, small_dir):
+    """Applying each file of a dump as an update gives the versions that the history lists."""
+    record = "ASIN: {}\n  title: {}\n  salesrank: {}\n{}\n"
+    # Made-up files: a change, no change, a value that comes back, a new product without a group.
+    files = {"a.txt": record.format("A1", "New", 5, "") + record.format("N1", "First", "", ""),
+             "a.txt.1": record.format("A1", "Old", "", "") + record.format("A1", "New", "", ""),
+             "b.txt": record.format("A1", "Old", 1, "  group: Music\n"),
+             "c.txt": record.format("N1", "First", "", "  group: Book\n")}
+    dump = None
+    for name, text in files.items():
+        lines = lines_df(spark, text, name)
+        dump = lines if dump is None else dump.unionByName(lines)
+    product = spark.createDataFrame([("A1", "Old", 1, 9), ("Z1", None, None, 1)], PRODUCT)
+    groups = spark.createDataFrame([(1, "Book")], PRODUCT_GROUP)
+    got = sorted(tuple(r) for r in U.product_history(dump, product, groups).collect())
+    assert got == [
+        ("A1", 1, None, "a.txt", "Old", 1, None), ("A1", 2, "a.txt", "b.txt", "New", 5, None),
+        ("A1", 3, "b.txt", None, "Old", 1, "Music"), ("N1", 1, "a.txt", "c.txt", "First", None, "Unknown"),
+        ("N1", 2, "c.txt", None, "First", None, "Book"), ("Z1", 1, None, None, None, None, "Book")]
+    current = jobs.product_history(spark, small_dir).filter("to_file is null").select("asin", "title", "salesrank", "group_name")
+    updated = jobs.update_products(spark, small_dir)
+    assert current.exceptAll(updated).isEmpty() and current.count() == updated.count()
+
+
+def test_compaction_keeps_every_row_in_separate_ranges(spark, small_dir):
+    root = new_work_dir(spark, "compact")
+    C.extend_catalog(spark, small_dir, root)
+    C.append_catalog(spark, lines_df(spark, GOLDEN), root)
+    before = C.read_catalog(spark, root)
+    counts = {r.table_name: r.n_rows for r in U.compact_catalog(spark, root, file_bytes=4_000).collect()}
+    after = C.read_catalog(spark, root)
+    for name in before:
+        assert counts[name] == before[name].count()
+        assert before[name].exceptAll(after[name]).isEmpty(), name
+    files = sorted((f.first, f.last, f.rows) for f in after.state.files["review"])
+    assert len(files) > 3
+    most = after["review"].groupBy("asin").count().orderBy(F.desc("count")).first().asin
+    assert all(a[1] < b[0] or a[1] == b[0] == most for a, b in zip(files, files[1:]))
+    assert before["review"].count() == sum(f[2] for f in files)
+
+
+def contents(spark, root):
+    """All rows of a catalog, with names in place of generated ids."""
+    now = C.read_catalog(spark, root)
+    return {t: sorted(map(str, rows.collect())) for t, rows in U._by_name(now, now).items()}
+
+
+def test_undone_file_leaves_no_trace(spark, tmp_path):
+    # Made-up files: b.txt reviews and links a product that only a.txt describes, and lists one of its products anew.
+    again = GOLDEN.replace("Quiet Hours", "Other Hours").replace("P000000001", "Q000000001").replace("P000000002", "Q000000002")
+    review = "ASIN: P000000001\n    2001-1-5  cutomer: LATE  rating: 5  votes: 1  helpful: 1\n"
+    stored = lines_df(spark, GOLDEN.replace("P00000000", "S00000000"), "stored.txt")
+    a, b, c = (lines_df(spark, text, name) for text, name in ((GOLDEN, "a.txt"), (review, "b.txt"), (again, "c.txt")))
+    roots = [str(tmp_path / name) for name in ("undone", "never")]
+    for root in roots:
+        C.load_catalog(spark, stored, root)
+    base = contents(spark, roots[0])
+    U.load_files_in_order(spark, a.unionByName(c), roots[0])
+    U.load_files_in_order(spark, b, roots[0])
+    full = contents(spark, roots[0])
+    assert any("LATE" in r for r in full["review"])
+    counts = {r.table_name: (r.n_removed, r.n_changed) for r in U.undo_file(spark, roots[0], "a.txt").collect()}
+    for dump in (c, b):
+        U.load_files_in_order(spark, dump, roots[1])
+    left = contents(spark, roots[0])
+    assert left == contents(spark, roots[1]) and not any("LATE" in r for r in left["review"])
+    assert counts["product"] == (len(full["product"]) - len(left["product"]), 1)
+    assert all(n == len(full[t]) - len(left[t]) for t, (n, _) in counts.items())
+    with pytest.raises(ValueError):
+        U.undo_file(spark, roots[0], "b.txt")  # the undo itself isn't a load
+    assert all(set(base[t]) <= set(left[t]) for t in base)
+
+
+def test_running_counts_equal_the_full_report(spark, small_dir):
+    root = new_work_dir(spark, "running")
+    C.extend_catalog(spark, small_dir, root)
+    # A made-up dump that brings products which stored reviews name already.
+    review = C.read_catalog(spark, root)["review"]
+    loose = review.join(C.read_catalog(spark, root)["product"], "asin", "left_anti").select("asin").distinct().collect()
+    text = "".join(f"ASIN: {r.asin}\n  group: Book\n    2001-1-5  cutomer: NEW  rating: 5  votes: 1  helpful: 1\n\n" for r in loose)
+    for dump in (None, lines_df(spark, GOLDEN), lines_df(spark, text), None):
+        if dump:
+            C.append_catalog(spark, dump, root)
+        t = C.read_catalog(spark, root)
+        want = top_reviewers_by_group(t["review"], t["product"], t["product_group"]).collect()
+        assert top_reviewers(spark, root).collect() == want
+    assert loose and _latest(spark, root, t.state.commits) == t.state.commits
+    C.replace_catalog(spark, lines_df(spark, GOLDEN), root)
+    t = C.read_catalog(spark, root)
+    assert _latest(spark, root, t.state.commits) is None
+    assert top_reviewers(spark, root).collect() == top_reviewers_by_group(t["review"], t["product"], t["product_group"]).collect()

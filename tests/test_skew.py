@@ -18,7 +18,7 @@ def tables(spark):
 
 def test_hot_keys_are_bounded(tables):
     big, _ = tables
-    assert hot_keys(big, "key", parts=4) == ["hot"]
+    assert hot_keys(big, "key", parts=4) == {"hot": 2}
     assert len(hot_keys(big, "key", parts=8)) <= 8
 
 
