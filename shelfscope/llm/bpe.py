@@ -30,7 +30,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 #: When a worker remembers more words than this, it keeps only those it meets again.
 TABLE_WORDS = 150_000
 #: Ids or characters returned at once.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 
 _SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _NOT_SPACE = re.compile("[\x1c-\x1f]")  # str.split() takes these for white space
@@ -56,31 +56,47 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.tokens = {i: t for t, i in (ids | self.special).items()}
         letters = byte_characters()
-        self.inner = [ids[c] for c in letters]
-        self.last = [ids[c + end] for c in letters]
+        #: the id of each byte inside a word, then of each as a word's last one
+        self.letters = np.array([ids[c] for c in letters] + [ids[c + end] for c in letters])
         #: pair of ids -> (rank, merged id)
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
         self.by_rank = list(self.merges)
+        #: the rank of each pair of letters, -1 if they never merge
+        self.letter_ranks = np.array([[self.merges.get((a, b), (-1,))[0] for b in self.letters.tolist()]
+                                      for a in self.letters[:256].tolist()])
         self.split = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
 
-def encode_words(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
-    """Ids of each word, by merging pairs over all words together."""
+def _index_letters(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, dict[int, list[int]]]:
+    """Symbols of all words, each word followed by -1; where words begin; positions of each mergeable pair by rank."""
+    length = np.array([len(w) for w in words])
+    begin = np.concatenate(([0], np.cumsum(length + 1)))
+    letter = np.zeros(begin[-1], np.int64)
+    inside = np.ones(begin[-1], bool)
+    inside[begin[1:] - 1] = False
+    letter[inside] = np.frombuffer(b"".join(words), np.uint8)
+    letter[begin[1:] - 2] += 256
+    symbol = vocabulary.letters[letter]
+    symbol[~inside] = -1  # pairs don't cross words
+    rank = np.full(len(letter), -1)
+    first = np.flatnonzero(inside[:-1] & inside[1:])
+    rank[first] = vocabulary.letter_ranks[letter[first], letter[first + 1]]
+    found = np.flatnonzero(rank >= 0)
+    found = found[np.argsort(rank[found], kind="stable")]
+    ranks, cuts = np.unique(rank[found], return_index=True)
+    return symbol, begin, {r: p.tolist() for r, p in zip(ranks.tolist(), np.split(found, cuts[1:]), strict=False)}
+
+
+def encode_words(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
+    """Ids of each word as little-endian unsigned 32-bit integers, by merging pairs over all words together."""
+    if not words:
+        return []
     merges, by_rank = vocabulary.merges, vocabulary.by_rank
-    symbol: list[int] = []
-    begin = [0]
-    for word in words:
-        symbol += [vocabulary.inner[b] for b in word]
-        symbol[-1] = vocabulary.last[word[-1]]
-        symbol.append(-1)  # pairs don't cross words
-        begin.append(len(symbol))
+    symbols, begin, places = _index_letters(words, vocabulary)
+    symbol = symbols.tolist()
     after = list(range(1, len(symbol) + 1))
     before = list(range(-1, len(symbol) - 1))
-    places: dict[int, list[int]] = {}
-    for i in range(len(symbol) - 1):
-        if found := merges.get((symbol[i], symbol[i + 1])):
-            places.setdefault(found[0], []).append(i)
     active = list(places)
     heapq.heapify(active)
     while active:
@@ -107,7 +123,11 @@ def encode_words(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
                 places.setdefault(rank, []).extend(positions[k + 1:])
                 heapq.heappush(active, rank)
                 break
-    return [[s for s in symbol[a:b - 1] if s >= 0] for a, b in zip(begin, begin[1:], strict=False)]
+    symbols = np.array(symbol)
+    kept = symbols >= 0
+    packed = symbols[kept].astype("<u4").tobytes()
+    ends = (4 * np.concatenate(([0], np.cumsum(kept)))[begin]).tolist()
+    return [packed[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
 
 class Encoder:
@@ -120,6 +140,8 @@ class Encoder:
 
     def _pieces(self, word: str) -> list[bytes | int]:
         """Parts of a run without white space: words to encode, or ids of special tokens."""
+        if word.isascii() and word.isalpha():
+            return [word.lower().encode()]
         out: list[bytes | int] = []
         marks = self.vocabulary.marks
         for part in marks.split(word) if marks else [word]:
@@ -140,9 +162,9 @@ class Encoder:
         new = {w: self._pieces(w) for w in missing - self.older.keys()}
         words = list({p for pieces in new.values() for p in pieces if isinstance(p, bytes)})
         ids = dict(zip(words, encode_words(words, self.vocabulary), strict=True))
+        ids |= {i: i.to_bytes(4, "little") for i in self.vocabulary.special.values()}
         for word, pieces in new.items():
-            found = [i for p in pieces for i in (ids[p] if isinstance(p, bytes) else (p,))]
-            self.table[word] = np.array(found, "<u4").tobytes()
+            self.table[word] = ids[pieces[0]] if len(pieces) == 1 else b"".join(map(ids.__getitem__, pieces))
         return [b"".join(map(self.table.__getitem__, s)) for s in split]
 
 
