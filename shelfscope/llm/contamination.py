@@ -60,6 +60,16 @@ def _leaks(texts: DataFrame, items: DataFrame, words: int, percent: int) -> Data
         .select("key", "item_id", (F.col("both") / F.col("size")).alias("containment"))
 
 
+def _every_leak(texts: DataFrame, items: DataFrame, words: int, percent: int) -> DataFrame:
+    """``_leaks`` for items of any length: one with fewer than ``words`` words is a single n-gram of its own length."""
+    number = F.size(F.array_remove(F.split(F.lower("text"), _BETWEEN), ""))
+    short = [r[0] for r in items.select(number.alias("n")).filter(F.col("n").between(1, words - 1)).distinct().collect()]
+    found = _leaks(texts, items, words, percent)
+    for n in sorted(short):
+        found = found.unionByName(_leaks(texts, items.filter(number == n), n, percent))
+    return found
+
+
 def _key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"))
 
@@ -68,14 +78,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
                item_id: str = "item_id", item_text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
     """Pairs (document id, ``item_id``, ``containment``) where the document holds ``percent`` % of the item's n-grams.
 
-    Words are runs of letters and digits, whatever their case. NULL and empty
-    texts hold nothing; items with fewer than ``words`` words, without an id or
-    text are never found. Repeated documents are each reported, a repeated pair
+    Words are runs of letters and digits, whatever their case. An item with fewer
+    than ``words`` words is found where they all stand in a row. NULL and empty texts
+    hold nothing; items without an id or a word are never found. Rows that share an
+    item_id are one item. Repeated documents are each reported, a repeated pair
     once. Other columns are ignored.
     """
     own = docs.select(F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text}`").alias("text"))
     wanted = items.select(F.col(f"`{item_id}`").alias("item_id"), F.col(f"`{item_text}`").alias("text"))
-    leaks = _stored(_leaks(own.select(_key(F.col("text")).alias("key"), "text"), wanted, words, percent), "leaks")
+    leaks = _stored(_every_leak(own.select(_key(F.col("text")).alias("key"), "text"), wanted, words, percent), "leaks")
     return own.select("_id", _key(F.col("text")).alias("key")).join(leaks, "key") \
         .groupBy(F.col("_id").alias(id_column), "item_id").agg(F.max("containment").alias("containment"))
 
@@ -85,5 +96,5 @@ def remove_leaking(docs: DataFrame, items: DataFrame, text: str = "text", item_i
     """``docs`` without the documents that ``find_leaks`` would report; columns and other rows stay as they are."""
     own = docs.select(_key(F.col(f"`{text}`")).alias("key"), F.col(f"`{text}`").alias("text"))
     wanted = items.select(F.col(f"`{item_id}`").alias("item_id"), F.col(f"`{item_text}`").alias("text"))
-    leaks = _stored(_leaks(own, wanted, words, percent).select("key").distinct(), "leaks").alias("leaks")
+    leaks = _stored(_every_leak(own, wanted, words, percent).select("key").distinct(), "leaks").alias("leaks")
     return docs.alias("docs").join(leaks, _key(F.col(f"docs.`{text}`")) == F.col("leaks.key"), "left_anti")

@@ -45,28 +45,28 @@ def _cells(gram: np.ndarray) -> Iterator[np.ndarray]:
 
 
 class Filters:
-    """Bit-sliced filters of up to 64 languages."""
+    """Bit-sliced filters: a table holds up to 64 languages, and there are as many tables as they need."""
 
     def __init__(self, grams: dict[str, np.ndarray]):
-        if len(grams) > 64:
-            raise ValueError("one table holds 64 languages at most")
         self.languages = sorted(grams)
-        size = next(s for s in (8, 16, 32, 64) if len(grams) <= s)
-        self.table = np.zeros(CELLS, dtype=f"uint{size}")
-        for bit, name in enumerate(self.languages):
+        size = next(s for s in (8, 16, 32, 64) if min(len(grams), 64) <= s)
+        self.tables = np.zeros((-(-len(grams) // size), CELLS), dtype=f"uint{size}")
+        #: for each language, its table and its bit there
+        self.places = [divmod(i, size) for i in range(len(grams))]
+        for (table, bit), name in zip(self.places, self.languages, strict=True):
             for cell in _cells(grams[name]):
-                self.table[cell] |= self.table.dtype.type(1 << bit)
-        filled = [np.mean(self.table >> bit & 1) for bit in range(len(grams))]
+                self.tables[table, cell] |= self.tables.dtype.type(1 << bit)
+        filled = [np.mean(self.tables[table] >> bit & 1) for table, bit in self.places]
         self.false_positives = np.array(filled) ** PROBES
 
     def classify(self, text: pa.Array | pa.ChunkedArray) -> tuple[list[str | None], np.ndarray]:
         """The likeliest language of each text, and its share of the corrected counts."""
         best, score = np.zeros(len(text), dtype=int), np.zeros(len(text))
         for gram, owner, a, b in _grams(text):
-            mask = np.bitwise_and.reduce([self.table[c] for c in _cells(gram)])
+            masks = np.bitwise_and.reduce([self.tables[:, c] for c in _cells(gram)])
             total = np.bincount(owner, minlength=b - a)
-            counts = np.stack([np.bincount(owner[(mask >> bit & 1).astype(bool)], minlength=b - a)
-                               for bit in range(len(self.languages))], axis=1)
+            counts = np.stack([np.bincount(owner[(masks[table] >> bit & 1).astype(bool)], minlength=b - a)
+                               for table, bit in self.places], axis=1)
             fp = self.false_positives
             true = np.maximum((counts - total[:, None] * fp) / (1 - np.minimum(fp, .99)), 0) + 1e-9
             best[a:b] = true.argmax(axis=1)
@@ -105,7 +105,8 @@ def identify(docs: DataFrame, filters: Filters | None, text: str = "text") -> Da
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), judged from the whole text alone.
 
     ``lang_pred`` is ``und`` and the score 0 where the text is NULL or has no
-    letter, and for every text if there are no filters. Input columns of these
+    letter, and for every text if there are no filters. A text without any known
+    n-gram, such as one of under four bytes, gets the first language by name. Input columns of these
     names are replaced; repeated rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)

@@ -103,13 +103,17 @@ def _grow(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, depth: int, pa
 
 
 def fit(x: np.ndarray, y: np.ndarray, trees: int = 30, depth: int = 3, penalty: float = 1e-3,
-        seed: int = 0) -> Rules:
-    """Rules for statistics ``x`` (columns as in STATISTICS) and labels ``y`` (0 or 1)."""
+        seed: int = 0, per_tree: int = 4000) -> Rules:
+    """Rules for statistics ``x`` (columns as in STATISTICS) and labels ``y`` (0 or 1).
+
+    Each tree that proposes rules is grown on a resample of at most ``per_tree``
+    labels; the weights of the rules are fitted on all of them.
+    """
     if not len(y) or y.min() == y.max():
         return Rules(math.log((y.sum() + .5) / (len(y) - y.sum() + .5)) if len(y) else 0.0)
     rng, found = np.random.default_rng(seed), set()
     for _ in range(trees):
-        rows = rng.choice(len(y), min(len(y), 4000))
+        rows = rng.choice(len(y), min(len(y), per_tree))
         _grow(x[rows], y[rows], rng, depth, (), found)
     rules = sorted(found)
     at = {n: j for j, n in enumerate(STATISTICS)}

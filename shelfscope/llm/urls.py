@@ -26,7 +26,7 @@ def build_trie(rules: Iterable[tuple[str, str]]) -> dict:
     """Trie of (verdict, "host/path") rules; of repeated rules the last counts."""
     root: dict = {}
     for count, (verdict, rule) in enumerate(rules):
-        if count >= MAX_RULES or verdict not in ("allow", "block") or "/" not in rule.strip("/") + "/":
+        if count >= MAX_RULES or verdict not in ("allow", "block") or "/" not in rule:
             raise ValueError(f"rule {count} is malformed or one too many: {rule!r}")
         host, _, path = rule.partition("/")
         node = root

@@ -4,28 +4,38 @@ import re
 from shelfscope.llm.contamination import find_leaks, remove_leaking
 
 
-def grams(text):
-    w = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+def words(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def grams(text, size=5):
+    w = words(text)
+    return {tuple(w[i:i + size]) for i in range(len(w) - size + 1)}
+
+
+def holds(text, item):
+    """Whether a text holds enough of an item; one of under five words must stand there whole."""
+    size = min(len(words(item)), 5)
+    return size > 0 and len(grams(text, size) & grams(item, size)) * 100 >= 75 * len(grams(item, size))
 
 
 def test_equals_all_pairs(spark):
     rng = random.Random(2)
     word = [f"w{i}" for i in range(400)]
     items = [(i, " ".join(rng.choices(word, k=rng.choice([5, 6, 9, 30, 60])))) for i in range(30)]
-    items += [(30, None), (31, "too short"), (None, "a b c d e f"), (32, ""), (33, "A, b. c d e!"), (2, items[2][1])]
-    docs = [(0, None), (1, ""), (2, "x A b--c\nd E y"), (3, "a " * 30_000), (4, " ".join(rng.choices(word, k=60_000)))]
+    items += [(30, None), (31, "too short"), (None, "a b c d e f"), (32, ""), (34, "w1, w2"), (35, "?!"), (36, "(Changed)"), (33, "A, b. c d e!"), (2, items[2][1])]
+    docs = [(0, None), (1, ""), (2, "x A b--c\nd E y"), (3, "a " * 30_000), (4, " ".join(rng.choices(word, k=60_000))), (600, "It is too-short, W1 w2.")]
     for i in range(5, 200):
-        words = rng.choices(word, k=rng.choice([3, 50, 300]))
+        text = rng.choices(word, k=rng.choice([3, 50, 300]))
         for _ in range(rng.choice([0, 1, 2])):
             leaked = rng.choice(items[:30])[1].split()
             for _ in range(rng.choice([0, 0, 1, 3])):
                 leaked[rng.randrange(len(leaked))] = "changed"
-            words[5:5] = leaked
-        docs.append((i, " ".join(words)))
+            text[5:5] = leaked
+        docs.append((i, " ".join(text)))
     docs += [(None, docs[20][1]), docs[30], (500, docs[30][1])]
     want = {(d, i) for d, t in docs for i, u in items
-            if i is not None and grams(u) and len(grams(t) & grams(u)) * 100 >= 75 * len(grams(u))}
+            if i is not None and holds(t, u)}
     table = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as item_id", "2 as key")
     tests = spark.createDataFrame(items, "item_id long, text string")
     got = find_leaks(table, tests).collect()

@@ -22,3 +22,13 @@ def test_stages_keep_columns_and_odd_rows(spark, monkeypatch, small_dir):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, small_dir).count() == 0
+
+
+def test_rows_of_one_id_are_judged_by_their_texts(spark, small_dir):
+    a, b = "one two three four five six seven eight", "nothing at all like the other texts of this table"
+    rows = [(1, a, "x"), (1, b, "y"), (None, b, "z"), (None, a, "z"), (2, b + " here", "z"), (3, "entirely different words", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, small_dir)
+    assert kept.columns == docs.columns
+    texts = sorted(r.text for r in kept.collect())
+    assert len(texts) == 3 and texts[0] == "entirely different words" and texts[2] == a
