@@ -6,9 +6,10 @@ the code and the factor, the inner product with any other vector is estimated
 without bias and with a confidence bound. Two uses are made of the codes:
 
 * Parts of them are table keys. Vectors at the wanted angle agree on each bit
-  with a known probability, from which the number of tables follows that misses a
-  pair at the threshold in fewer than one of a thousand cases, and closer
-  pairs far more rarely.
+  with a known probability, from which the number of tables follows. As the keys
+  share their bits, about three of a thousand pairs at the threshold are missed
+  among 50,000 vectors and one of a hundred among 100 million; closer pairs are
+  missed far more rarely.
 * Within a bucket, only pairs whose bound reaches the threshold are computed
   exactly, in double precision; the exact cosine alone decides.
 
@@ -26,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from shelfscope.functions.components import connected_components
 from shelfscope.session import new_work_dir
@@ -64,8 +66,10 @@ def _keys(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
     return np.stack([signs[:, own] @ weight for own in _choice(vectors.shape[1], bits, tables)], axis=1)
 
 
-def _unit(blobs: list[bytes]) -> np.ndarray:
-    v = np.frombuffer(b"".join(blobs), np.float64).reshape(len(blobs), -1)
+def _unit(blobs: list[bytes], size: int) -> np.ndarray:
+    """Unit vectors of ``size`` components, given as the bytes of single or double precision values."""
+    kind = np.float32 if len(blobs[0]) == 4 * size else np.float64
+    v = np.frombuffer(b"".join(blobs), kind).reshape(len(blobs), size).astype(np.float64)
     v = v / np.abs(v).max(axis=1, keepdims=True)
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
@@ -94,7 +98,8 @@ def _compare(rows: pa.Table, least: float, bits: int, tables: int) -> Iterator[t
             continue
         t = rows.take(pa.array(part))
         own, low, high, nth = (np.asarray(t.column(c)) for c in ("own", "low", "high", "nth"))
-        v, ids, copies = _unit(t.column("vector").to_pylist()), np.asarray(t.column("id")), np.asarray(t.column("copies"))
+        v = _unit(t.column("vector").to_pylist(), t.column("size")[0].as_py())
+        ids, copies = np.asarray(t.column("id")), np.asarray(t.column("copies"))
         left = np.flatnonzero(own == low)
         right = left if low[0] == high[0] else np.flatnonzero(own == high)
         if not len(left) or not len(right):
@@ -136,7 +141,8 @@ def link_embeddings(rows: DataFrame, id_column: str = "vec_id", vector: str = "e
     ``kept`` (whether that is its own). Vectors that are NULL, empty or zero or have
     a NULL or non-finite component link with nothing, nor do vectors of
     different length; rows without an id link with nothing and have NULL in the last
-    two columns. Other columns are ignored.
+    two columns. Different vectors that share an id are one vertex: each of its rows
+    shows the links of all. Other columns are ignored.
     """
     spark = rows.sparkSession
     value = F.transform(F.col(f"`{vector}`"), lambda x: x.cast("double") + F.lit(0.0))
@@ -149,16 +155,18 @@ def link_embeddings(rows: DataFrame, id_column: str = "vec_id", vector: str = "e
         .select("same", "r.*", "copies").write.parquet(f"{folder}/single")
     single = spark.read.parquet(f"{folder}/single")
     bits, tables = plan_tables(single.count(), least)
+    # Vectors travel in the precision they came in, once per table.
+    kind = np.float32 if rows.schema[vector].dataType.elementType == FloatType() else np.float64
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(1)
             sizes = np.asarray(lists.value_lengths())
-            flat, edge = np.asarray(lists.flatten(), dtype=np.float64), np.concatenate(([0], np.cumsum(sizes)))
+            flat, edge = np.asarray(lists.flatten(), dtype=kind), np.concatenate(([0], np.cumsum(sizes)))
             for size in np.unique(sizes).tolist():
                 at = np.flatnonzero(sizes == size)
                 blobs = [flat[edge[k]:edge[k + 1]].tobytes() for k in at]
-                keys = _keys(_unit(blobs), bits, tables)
+                keys = _keys(_unit(blobs, size), bits, tables)
                 few = pa.array(at)
                 for nth in range(tables):
                     yield pa.RecordBatch.from_arrays(

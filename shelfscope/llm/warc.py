@@ -201,8 +201,10 @@ def read_archives(directory: DataFrame, folder: str) -> DataFrame:
                     found, held = [], 0
             yield _records(found)
 
+    # The places are few bytes but the archives many: with a number given, Spark doesn't merge the tasks.
+    tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return directory.mapInArrow(places, "file string, position long, size int") \
-        .repartition("file").sortWithinPartitions("file", "position").mapInArrow(read, RECORD)
+        .repartition(tasks, "file").sortWithinPartitions("file", "position").mapInArrow(read, RECORD)
 
 
 def look_up(directory: DataFrame, folder: str, urls: list[str]) -> DataFrame:

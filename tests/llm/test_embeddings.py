@@ -24,8 +24,8 @@ def expected(rows, least=0.95):
     return {i: (links[i], find(i)) for i, _ in rows}
 
 
-@pytest.mark.parametrize("block", [2000, 20])
-def test_equals_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, kind", [(2000, "double"), (20, "double"), (2000, "float")])
+def test_equals_all_pairs(spark, monkeypatch, block, kind):
     monkeypatch.setattr(embeddings, "BLOCK", block)
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((12, 32))
@@ -35,7 +35,9 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     rows += [(2000, None), (2001, []), (2002, [0.0] * 32), (2003, [None, *rows[3][1][1:]]), (2004, [float("nan")] * 32),
              (2005, [float("inf"), *rows[3][1][1:]]), (2006, rows[3][1][:16]), (2007, [1.0]), (2008, [2.0]), (2009, [-1.0]),
              (2010, [x * 1e-150 for x in rows[3][1]]), (None, rows[3][1])]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 as copies")
+    if kind == "float":
+        rows = [(i, v and [x and float(np.float32(x)) for x in v]) for i, v in rows]
+    table = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>").selectExpr("*", "1 as copies")
     got = embeddings.link_embeddings(table).collect()
     want = expected(rows)
     wrong = [r for r in got if r.vec_id is not None and (r.n_links, r.component_id) != want[r.vec_id]]
