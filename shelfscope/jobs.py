@@ -35,6 +35,7 @@ from shelfscope.session import new_work_dir
 from shelfscope.sources import catalog as C
 from shelfscope.sources import maintenance as U
 from shelfscope.sources.dump import read_dump_lines, write_dump_files
+from shelfscope.sources.export import export_dump as _export_dump
 from shelfscope.streaming import reviews as ST
 from shelfscope.streaming.dump_loader import products_with_group_names, start_dump_loader
 
@@ -236,6 +237,11 @@ def compact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.compact_catalog(spark, _extended(spark, data_dir))
 
 
+def export_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalog written as dump text; returns its lines."""
+    return _export_dump(_catalog(spark, data_dir), new_work_dir(spark, "export_dump"))
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return _check_constraints(_catalog(spark, data_dir))
 

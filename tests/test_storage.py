@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import GOLDEN, lines_df
+from shelfscope.schemas import CATEGORY, PRODUCT, PRODUCT_CATEGORY
 from shelfscope.session import new_work_dir
 from shelfscope.operators.integrity import cascade_delete
 from shelfscope.sources import catalog as C
 from shelfscope.sources.commits import CommitConflict
 from shelfscope.sources.dump import read_dump_text
+from shelfscope.sources.export import export_dump
 
 
 def test_schema_mismatch_is_refused(spark, tmp_path):
@@ -238,3 +240,39 @@ def test_cascade_of_customers_and_categories(spark, tmp_path):
     assert left["category"].count() == t["category"].count() - 1
     assert left["product_category"].count() == t["product_category"].filter(f"category_id != {gone}").count()
     assert left["product"].count() == t["product"].count()
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_exported_dump_reads_back(spark, data_root, tmp_path, name):
+    t = {n: rows.distinct() if n == "product" else rows for n, rows in C.read_catalog(spark, f"{data_root}/{name}").items()}
+    # Made-up rows that the text can't hold whole, and a name that ends in a space.
+    odd = spark.createDataFrame([("ODD1", " padded ", 3, 1), ("ODD2", "two\nlines", None, 1)], PRODUCT)
+    t["product"] = t["product"].dropDuplicates(["asin"]).unionByName(odd)
+    t["category"] = t["category"].unionByName(spark.createDataFrame([(-1, "Ends "), (-2, "a|b")], CATEGORY))
+    t["product_category"] = t["product_category"].unionByName(spark.createDataFrame([("ODD1", -1), ("ODD1", -2)], PRODUCT_CATEGORY))
+    export_dump(t, str(tmp_path / "export"), files=3)
+    dump = read_dump_text(spark, str(tmp_path / "export" / "dump"))
+    counts = dump.groupBy("file_name").agg(F.max("line_no") == F.count_distinct("line_no"), F.min("line_no") == 1).collect()
+    assert len(counts) == 3 and all(r[1] and r[2] for r in counts)
+    back = C.stage_dump(dump)
+
+    def same(got, want):
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+    groups = t["product_group"].select("group_id", F.col("name").alias("group_name"))
+    cut = F.rtrim(F.split_part("title", F.lit("title:"), F.lit(1)))
+    same(back.products.select("asin", "title", "salesrank", "group_name"),
+         t["product"].join(groups, "group_id", "left").select(
+             "asin", F.when(~F.col("asin").startswith("ODD"), cut).alias("title"), "salesrank", "group_name"))
+    known = t["product"].select("asin")
+    same(back.similar.select("asin", "similar_asin").distinct(),
+         t["product_similar"].join(known, "asin", "left_semi").distinct())
+    names = t["category"].filter("name != 'a|b'").withColumnRenamed("name", "category")
+    same(back.categories.select("asin", "category"),
+         t["product_category"].join(known, "asin", "left_semi").join(names, "category_id").select("asin", "category").distinct())
+    review = t["review"].join(known, "asin", "left_semi").filter("rating is not null and votes is not null and helpful is not null")
+    same(back.reviews.select(review.columns), review)
+    aside = {(r.table_name, r.reason): r["count"] for r in spark.read.parquet(str(tmp_path / "export" / "aside.parquet"))
+             .groupBy("table_name", "reason").count().collect()}
+    assert aside["product", "title"] == 2 and aside["product_category", "category"] == 1
+    assert aside["review", "number"] + aside["review", "no_product"] + review.count() == t["review"].count()
