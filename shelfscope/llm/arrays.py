@@ -38,7 +38,7 @@ def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse for exponents 0..n."""
     if len(_powers[0]) <= n:
         for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            table = np.full(max(n + 1, 1 << 20), base, dtype=np.uint64)
+            table = np.full(max(n + 1, 1 << 19), base, dtype=np.uint64)
             table[0] = 1
             _powers[i] = np.cumprod(table, dtype=np.uint64)
     return _powers[0][:n + 1], _powers[1][:n + 1]
@@ -57,7 +57,7 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, limit: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def slices(offsets: np.ndarray, limit: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of texts of about ``limit`` bytes (one text may exceed it)."""
     at, n = 0, len(offsets) - 1
     while at < n:

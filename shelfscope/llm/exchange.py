@@ -4,8 +4,9 @@ Documents are dealt into groups by a hash of id and text. Each group sends its
 distinct hashes to buckets, packed into one binary value per bucket, so a
 passage that a third of all documents share is sent once per group, not once
 per document. A bucket answers each group with one byte per hash: how many
-groups hold it. Groups and buckets are as many as the session's shuffle
-partitions, so the memory a task needs is that of one shuffle partition.
+groups hold it. There is a group, and a bucket, for every few megabytes of text,
+so the memory a task needs doesn't grow with the corpus. A group sends nothing to
+buckets it has no hash for: the rows sent are never more than the hashes.
 
 A hash is a pair: 64 bits that travel, and a second, independent value that
 chooses the bucket. Two different strings are confused only if both agree.
@@ -13,27 +14,33 @@ chooses the bucket. Two different strings are confused only if both agree.
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Text in one group.
+GROUP_BYTES = 4 << 20
+
 SENT = "bucket int, grp int, hashes binary"
 ANSWER = "grp int, bucket int, spread binary"
 
 
-def parts(spark: SparkSession) -> int:
+def parts(docs: DataFrame, text: str) -> int:
     """Number of groups and of buckets."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`").cast("string")).cast("long"))).first()[0]
+    return max(1, ceil((size or 0) / GROUP_BYTES))
 
 
-def deal(docs: DataFrame, text: str) -> DataFrame:
+def deal(docs: DataFrame, text: str, groups: int) -> DataFrame:
     """Columns ``grp``, ``text`` and ``rest``: every other column of ``docs`` in one struct."""
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     return docs.select(
         F.pmod(F.xxhash64(*[c for c in others if _hashable(docs, c)], F.col(f"`{text}`")),
-               F.lit(parts(docs.sparkSession))).cast("int").alias("grp"),
+               F.lit(groups)).cast("int").alias("grp"),
         F.col(f"`{text}`").cast("string").alias("text"),
         F.struct(F.lit(True).alias("_"), *others).alias("rest"))
 

@@ -163,7 +163,7 @@ def _join_regions(table: pa.Table, percent: int) -> pa.Table:
 
 def _regions(rows: DataFrame, percent: int) -> DataFrame:
     """Links within each region of ``rows`` (pivot, id, n, component, shingles)."""
-    tasks = exchange.parts(rows.sparkSession)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = rows.groupBy("pivot").count().filter(F.col("count") > BLOCK) \
         .select("pivot", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).cast("int")
@@ -222,8 +222,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     rows that repeat an id are one document with several texts.
     """
     spark = docs.sparkSession
-    buckets = exchange.parts(spark)
-    dealt = exchange.deal(docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").alias("text")), "text") \
+    buckets = exchange.parts(docs, text)
+    dealt = exchange.deal(docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").alias("text")), "text", buckets) \
         .select("grp", "text", F.col("rest.id").alias("id"))
 
     def sending(key: tuple, table: pa.Table) -> pa.Table:

@@ -70,8 +70,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", size: int = 35
     A NULL text has no words and stays NULL; repeated rows count as separate
     documents, so both lose what they share; an empty table gives an empty one.
     """
-    buckets = exchange.parts(docs.sparkSession)
-    dealt = exchange.deal(docs, text)
+    buckets = exchange.parts(docs, text)
+    dealt = exchange.deal(docs, text, buckets)
 
     def sending(key: tuple, table: pa.Table) -> pa.Table:
         hashes, places, _ = _windows(table.column("text"), size)

@@ -304,8 +304,8 @@ def remove_earlier_strings(docs: DataFrame, id_column: str = "doc_id", text: str
     is empty. Documents without an id come last; of those that share an id, the
     order is fixed by a hash of the text.
     """
-    buckets = exchange.parts(docs.sparkSession)
-    dealt = exchange.deal(docs, text).withColumn("id", F.col("rest").getField(id_column).cast("long")) \
+    buckets = exchange.parts(docs, text)
+    dealt = exchange.deal(docs, text, buckets).withColumn("id", F.col("rest").getField(id_column).cast("long")) \
         .withColumn("tie", F.xxhash64("text"))
 
     crowd = CROWD

@@ -1,8 +1,12 @@
 import random
 import re
 
+import pytest
+
 from shelfscope.llm import jaccard
 
+pytestmark = pytest.mark.usefixtures("small_groups")
+
 
 def expected(rows):
     sets = {}

@@ -2,8 +2,12 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from shelfscope.llm.substrings import remove_repeated_passages
 
+pytestmark = pytest.mark.usefixtures("small_groups")
+
 
 def expected(texts, size):
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]

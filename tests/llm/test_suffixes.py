@@ -7,6 +7,8 @@ import pytest
 from shelfscope.llm import exchange, suffixes
 from shelfscope.llm.suffixes import remove_earlier_strings
 
+pytestmark = pytest.mark.usefixtures("small_groups")
+
 
 def expected(rows, size):
     seen, out = set(), {}
