@@ -8,6 +8,8 @@ stage at most. All stages but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,20 @@ from shelfscope.llm import bpe, contamination, jaccard, quality, substrings
 from shelfscope.session import new_work_dir
 
 
+def _beside(docs: DataFrame, names: tuple[str, ...], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)`` with the columns of ``docs``, even those that are called like the ``names`` it adds."""
+    done = change(docs.withColumnsRenamed({n: f"own {n}" for n in names}))
+    return done.select(*[F.col(f"own {c}" if c in names else f"`{c}`").alias(c) for c in docs.columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the rule ensemble scores below one half."""
+    """Drop documents that the rule ensemble scores below one half.
+
+    NULL and empty texts are scored by their statistics like all others. Rows
+    without an id are scored as well, but teach nothing.
+    """
     rules = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score(docs, rules).filter("score >= 0.5").select(docs.columns)
+    return _beside(docs, ("score",), lambda d: quality.score(d, rules).filter("score >= 0.5"))
 
 
 def _row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -52,21 +64,27 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 35 words that occur more than once; ``n_chars`` follows the text."""
-    done = substrings.remove_repeated_passages(docs)
-    if "n_chars" in docs.columns:
-        done = done.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text"))
+    """Cut passages of 35 words that occur more than once; ``n_chars`` follows the text. NULL texts stay NULL."""
+    def cut(own: DataFrame) -> DataFrame:
+        done = substrings.remove_repeated_passages(own)
+        if "n_chars" not in docs.columns:
+            return done
+        return done.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text"))
                                .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return done.select(docs.columns)
+
+    return _beside(docs, ("n_words", "n_removed", "removed_spans"), cut)
 
 
 def drop_leaked_tests(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
+    """Drop documents that contain an item of the benchmark; NULL and empty texts stay."""
     return contamination.remove_leaking(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace each text by its token ids (packed 32-bit integers) and their number."""
+    """Replace each text by its token ids (packed 32-bit integers) and their number.
+
+    NULL and empty texts have no ids. Columns named ``token_ids`` or ``n_tokens`` are replaced.
+    """
     return bpe.encode_texts(docs, bpe.read_vocabulary()) \
         .withColumn("n_tokens", F.floor(F.octet_length("token_ids") / 4))
 
