@@ -18,7 +18,8 @@ def test_stages_keep_columns_and_odd_rows(spark, monkeypatch, small_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, small_dir)
         assert docs.columns == ["doc_id", "text", "score"]
-    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [(0, None), (1, "a b c d e f"), (3, "")]
+    assert sorted((r.doc_id or 0, r.text, r.score) for r in docs.collect()) == [
+        (0, None, None), (1, "a b c d e f", "x"), (3, "", "z")]
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, small_dir).count() == 0
