@@ -241,14 +241,18 @@ def catalog_report(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def product_report(tables: dict[str, DataFrame], asin: str | None = None) -> dict[str, DataFrame]:
-    """The four reports for one product, followed by the catalog-wide reports."""
-    t = tables
+def product_report(tables: dict[str, DataFrame], asin: str | None = None,
+                   near: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The four reports for one product, followed by the catalog-wide reports.
+
+    ``near`` may give the same tables without files that cannot hold the product.
+    """
+    own = near or tables
     out = {
-        "top_positive_reviews": top_positive_reviews(t["review"], asin),
-        "top_negative_reviews": top_negative_reviews(t["review"], asin),
-        "better_selling_similar": better_selling_similar(t["product_similar"], t["product"], asin),
-        "daily_avg_rating": daily_avg_rating(t["review"], asin),
+        "top_positive_reviews": top_positive_reviews(own["review"], asin),
+        "top_negative_reviews": top_negative_reviews(own["review"], asin),
+        "better_selling_similar": better_selling_similar(own["product_similar"], tables["product"], asin),
+        "daily_avg_rating": daily_avg_rating(own["review"], asin),
     }
     out.update(catalog_report(tables))
     return out
