@@ -1,8 +1,9 @@
 """Hot-key splitting joins equal plain joins, and send hot keys through a broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfscope.functions.skew import hot_keys, join_splitting_hot_keys
+from shelfscope.functions.skew import PairTable, hot_keys, join_splitting_hot_keys
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +38,17 @@ def test_hot_rows_take_the_broadcast_path(tables):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in text
+
+
+def test_pairs_are_not_shuffled_again_by_joins(spark):
+    rows = spark.range(4000).selectExpr("if(id % 2 = 0, 'hot', concat('k', id % 300)) key", "id % 700 other", "id v")
+    pairs = PairTable(rows, "key", "other", F.sum("v").alias("v"))
+    dim = rows.select("key").distinct().withColumn("w", F.length("key"))
+    joined = pairs.join(dim.hint("merge"))
+    want = rows.join(dim, "key").groupBy("key", "other", "w").agg(F.sum("v").alias("v"))
+    assert sorted(joined.select("key", "other", "w", "v").collect()) == sorted(want.collect())
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    above = plan[:plan.index("InMemoryTableScan")]
+    assert "SortMergeJoin" in above and "Exchange" not in above
+    assert pairs.rows.filter("key = 'hot'").select("_salt").distinct().count() > 1
+    pairs.drop()
