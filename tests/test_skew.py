@@ -23,7 +23,7 @@ def test_hot_keys_are_bounded(tables):
     assert len(hot_keys(big, "key", parts=8)) <= 8
 
 
-@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_same_rows_as_plain_join(tables, how):
     big, dim = tables
     got = join_splitting_hot_keys(big, dim, "key", how, parts=4)
