@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from shelfscope.functions.skew import join_splitting_hot_keys
+from shelfscope.functions.skew import PairTable, join_splitting_hot_keys
 
 
 def recommend_products(review: DataFrame, product_similar: DataFrame, product: DataFrame,
@@ -20,10 +20,10 @@ def recommend_products(review: DataFrame, product_similar: DataFrame, product: D
     """
     ranks = product.select(F.col("asin").alias("similar_asin"), "salesrank")
     links = join_splitting_hot_keys(product_similar.select("asin", "similar_asin").distinct(), ranks, "similar_asin")
-    reviewed = review.select("asin", "customer_id").distinct()
-    candidates = join_splitting_hot_keys(reviewed, links, "asin").select(
+    reviewed = PairTable(review.filter("asin is not null"), "asin", "customer_id", keep=False)
+    candidates = reviewed.join(links).select(
         "customer_id", F.col("similar_asin").alias("asin"), "salesrank", F.lit(False).alias("seen"))
-    seen = reviewed.select("customer_id", "asin", F.lit(None).cast("int").alias("salesrank"), F.lit(True).alias("seen"))
+    seen = reviewed.rows.select("customer_id", "asin", F.lit(None).cast("int").alias("salesrank"), F.lit(True).alias("seen"))
     open_ones = candidates.unionByName(seen).groupBy("customer_id", "asin").agg(
         F.count("*").alias("n_links"), F.max("salesrank").alias("salesrank"), F.max("seen").alias("seen")) \
         .filter(~F.col("seen"))

@@ -5,6 +5,7 @@ import pytest
 from shelfscope import jobs
 from shelfscope.operators.records import lenient_lines
 from shelfscope.plans import reports as R
+from shelfscope.plans.recommend import recommend_products
 from shelfscope.sources.catalog import read_catalog
 from shelfscope.sources.dump import read_dump_lines
 
@@ -55,3 +56,13 @@ def test_record_cutting_reads_and_shuffles_lines_once(spark, small_dir):
     shuffles = [line for line in final.splitlines()
                 if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
     assert len(shuffles) == 1
+
+
+def test_recommendations_shuffle_the_reviews_once(spark):
+    review = spark.range(500).selectExpr("concat('p', id % 40) asin", "concat('c', id % 60) customer_id")
+    links = spark.range(200).selectExpr("concat('p', id % 40) asin", "concat('p', id % 37) similar_asin")
+    df = recommend_products(review, links, links.selectExpr("asin", "1 salesrank").distinct())
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    dealt = [line for line in final.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 2 and sum("ReusedExchange" in line for line in dealt) == 1
