@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 from shelfscope.functions.numeric import exact_mean_rounded
+from shelfscope.functions.skew import PairTable
 from shelfscope.session import drop_work_dir, new_work_dir
 
 
@@ -55,21 +56,40 @@ def rating_shifts(review: DataFrame) -> DataFrame:
 def review_core(review: DataFrame, k: int = 5) -> DataFrame:
     """The reviews among customers and products that all have at least ``k`` partners in the result.
 
-    Weak products and customers are dropped in turns until none is left; each
-    round is written to the shared checkpoint folder, and only a count reaches the driver.
+    Weak products and customers are dropped in turns until none is left. Each round
+    looks only at the pairs of those just dropped and takes them off the counts of their
+    partners; the counts are written to the shared checkpoint folder, and nothing but
+    whether any is weak reaches the driver.
     """
     spark = review.sparkSession
-    pairs, folder, before = review.select("asin", "customer_id").distinct(), None, None
-    while True:
-        for column in ("customer_id", "asin"):
-            strong = pairs.groupBy(column).count().filter(F.col("count") >= k).select(column)
-            pairs = pairs.join(strong, column, "left_semi").select("asin", "customer_id")
+    pairs = {"asin": PairTable(review, "asin", "customer_id")}
+    pairs["customer_id"] = PairTable(pairs["asin"].rows, "customer_id", "asin")
+    folders: dict[str, str] = {}
+
+    def store(column: str, counts: DataFrame) -> DataFrame:
         target = new_work_dir(spark, "core")
-        pairs.write.parquet(target)
-        if folder:
-            drop_work_dir(spark, folder)
-        folder, pairs = target, spark.read.schema("asin string, customer_id string").parquet(target)
-        left = pairs.count()
-        if left == before or not left:
-            return review.join(pairs, ["asin", "customer_id"], "left_semi").select(review.columns)
-        before = left
+        counts.write.parquet(target)
+        if column in folders:
+            drop_work_dir(spark, folders[column])
+        folders[column] = target
+        return spark.read.schema(f"{column} string, n long").parquet(target)
+
+    counts = {c: store(c, pairs[other].rows.filter(F.col(c).isNotNull() & F.col(other).isNotNull())
+                       .groupBy(c).agg(F.count("*").alias("n")))
+              for c, other in (("asin", "customer_id"), ("customer_id", "asin"))}
+    column, other, still = "customer_id", "asin", 0
+    while still < 2:  # neither side has a weak one
+        weak = counts[column].filter(F.col("n") < k).select(column)
+        if weak.isEmpty():
+            still += 1
+        else:
+            still = 0
+            lost = pairs[column].join(weak).groupBy(other).agg(F.count("*").alias("lost"))
+            counts[other] = store(other, counts[other].join(lost, other, "left").select(
+                other, (F.col("n") - F.coalesce("lost", F.lit(0))).alias("n")))
+            counts[column] = store(column, counts[column].filter(F.col("n") >= k))
+        column, other = other, column
+    for table in pairs.values():
+        table.drop()
+    return review.join(counts["asin"], "asin", "left_semi").join(counts["customer_id"], "customer_id", "left_semi") \
+        .select(review.columns)
