@@ -3,8 +3,8 @@
 A baseline-predictor model: rating ~ mean + product bias + customer bias, with
 the biases fitted by a few rounds of regularised alternating least squares.
 Each round is two grouped aggregations (per product, per customer), reduced
-map-side; the joins that feed them split off hot products and customers (see
-``functions.skew``). No id indexing, no driver-side collection. The fitted
+map-side; the pairs that feed them are kept in two orders, by product and by customer,
+so that only biases and sums travel (see ``functions.skew``). No id indexing, no driver-side collection. The fitted
 model is three small tables saved as Parquet and can score any later rows.
 """
 
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.skew import join_splitting_hot_keys
+from shelfscope.functions.skew import PairTable
 
 
 @dataclass
@@ -53,19 +53,22 @@ def valid_ratings(review: DataFrame) -> DataFrame:
 def fit_rating_model(train: DataFrame, rounds: int = 4, reg_product: float = 5.0,
                      reg_customer: float = 5.0) -> RatingModel:
     """Fit biases on rows with asin, customer_id and rating; returns a checkpointed model."""
-    rows = train.select("asin", "customer_id", F.col("rating").cast("double").alias("r")) \
-        .checkpoint()
-    mean = rows.agg(F.avg("r").alias("mu")).checkpoint()
-    mu = mean.select("mu").scalar()
-    cust = rows.select("customer_id").distinct().select("customer_id", F.lit(0.0).alias("b_c"))
-    prod = None
+    by_product = PairTable(train, "asin", "customer_id", F.count("rating").alias("n"), F.sum("rating").alias("total"))
+    by_customer = PairTable(by_product.rows, "customer_id", "asin", F.sum("n").alias("n"), F.sum("total").alias("total"))
+    mean = by_product.rows.agg((F.sum("total") / F.sum("n")).alias("mu")).checkpoint()
+    mu = mean.first()[0] or 0.0
+
+    def bias(pairs: DataFrame, key: str, given: str, name: str, reg: float) -> DataFrame:
+        excess = F.col("total") - F.col("n") * (F.lit(mu) + F.col(given))
+        return pairs.groupBy(key).agg((F.sum(excess) / (F.sum("n") + reg)).alias(name)).checkpoint()
+
+    cust = prod = None
     for _ in range(rounds):
-        prod = join_splitting_hot_keys(rows, cust, "customer_id").groupBy("asin").agg(
-            (F.sum(F.col("r") - mu - F.col("b_c")) / (F.count(F.lit(1)) + reg_product))
-            .alias("b_p")).checkpoint()
-        cust = join_splitting_hot_keys(rows, prod, "asin").groupBy("customer_id").agg(
-            (F.sum(F.col("r") - mu - F.col("b_p")) / (F.count(F.lit(1)) + reg_customer))
-            .alias("b_c")).checkpoint()
+        known = by_product.rows.withColumn("b_c", F.lit(0.0)) if cust is None else by_customer.join(cust)
+        prod = bias(known, "asin", "b_c", "b_p", reg_product)
+        cust = bias(by_product.join(prod), "customer_id", "b_p", "b_c", reg_customer)
+    by_customer.drop()
+    by_product.drop()
     return RatingModel(mean, prod, cust)
 
 
