@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.skew import join_splitting_hot_keys
+from shelfscope.functions.skew import PairTable
 from shelfscope.plans.reports import top_reviewers_from_counts
 from shelfscope.sources import catalog as C
 from shelfscope.sources.commits import file_system, read_commit
@@ -36,8 +36,8 @@ def _latest(spark: SparkSession, root: str, commits: int) -> int | None:
     return None
 
 
-def _counted(reviews: DataFrame) -> DataFrame:
-    return reviews.groupBy("asin", "customer_id").agg(F.count("*").alias("n"))
+def _single(reviews: DataFrame) -> DataFrame:
+    return reviews.select("asin", "customer_id", F.lit(1).cast("long").alias("n"))
 
 
 def reviewer_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -52,17 +52,19 @@ def reviewer_counts(spark: SparkSession, root: str) -> DataFrame:
         return spark.read.schema(COUNTS).parquet(f"{folder}/counts.parquet")
     products = now["product"].select("asin", "group_id")
     if last is None:
-        pairs, counts = _counted(now["review"]), None
+        rows, counts = _single(now["review"]), None
     else:
         new = [f.path for n in range(last + 1, now.state.commits + 1) for f in read_commit(spark, root, n).files["review"]]
         loose = spark.read.schema(LOOSE).parquet(f"{_folder(root, last)}/loose.parquet")
-        pairs = loose.unionByName(_counted(C.read_table(spark, [], "review", new)))
+        rows = loose.unionByName(_single(C.read_table(spark, [], "review", new)))
         counts = spark.read.schema(COUNTS).parquet(f"{_folder(root, last)}/counts.parquet")
-    found = join_splitting_hot_keys(pairs, products, "asin").select("group_id", "customer_id", "n")
+    pairs = PairTable(rows, "asin", "customer_id", F.sum("n").alias("n"))
+    found = pairs.join(products).select("group_id", "customer_id", "n")
     (found if counts is None else counts.unionByName(found)).groupBy("group_id", "customer_id") \
         .agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/counts.parquet")
-    join_splitting_hot_keys(pairs, products.select("asin").distinct(), "asin", "left_anti").select("asin", "customer_id", "n") \
+    pairs.join(products.select("asin").distinct(), "left_anti").select("asin", "customer_id", "n") \
         .write.mode("overwrite").parquet(f"{folder}/loose.parquet")  # last: its presence marks both as complete
+    pairs.drop()
     return spark.read.schema(COUNTS).parquet(f"{folder}/counts.parquet")
 
 
