@@ -1,10 +1,9 @@
 """Analyses of the similar-product link graph.
 
-The graph is an edge DataFrame; iterative algorithms run one Spark job per
-round over it, reliably checkpointing the per-vertex state every round (to the
-session's checkpoint folder) so lineage stays one round long and a lost
-executor costs at most one round. The driver only sees one number per round,
-the convergence measure.
+The graph is an edge DataFrame; iterative algorithms run Spark jobs of one or a few
+rounds over it, writing the per-vertex state after each job (to the session's
+checkpoint folder) so lineage stays one job long. The driver only sees the
+measures of convergence.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.components import connected_components
+from shelfscope.functions.skew import PairTable
+from shelfscope.session import drop_work_dir, new_work_dir
 
 
 def mutual_similar_pairs(product_similar: DataFrame) -> DataFrame:
@@ -45,38 +46,45 @@ def similar_pagerank(product: DataFrame, product_similar: DataFrame, damping: fl
                      rel_tol: float = 1e-4, max_rounds: int = 500) -> DataFrame:
     """PageRank over distinct directed links without self-links.
 
-    Dangling vertices spread their score evenly. Iteration stops once the
-    standard error bound, d/(1-d) times the L1 change of a round, is below
-    ``rel_tol`` times the smallest possible score (1-d)/N, so every value is
-    within ``rel_tol`` (relative) of the exact solution.
+    Dangling vertices spread their score evenly, which only scales all scores alike.
+    So each vertex starts with 1 and gets ``damping`` times what its links bring, and the
+    scores are divided by their sum at the end. Five rounds make one job, in which
+    the links stay where they are and only the sums travel.
+
+    Scores only grow. Where the growth of a job is at most half that of the job before, all
+    later growth together is at most that of this one; where it isn't, the excess bounds
+    the error relative to the exact score. Every value is thus within ``rel_tol``
+    (relative) of the exact solution, after a number of rounds that doesn't depend on the
+    number of vertices.
     """
+    spark = product.sparkSession
     verts = graph_vertices(product, product_similar).checkpoint()
-    n = verts.count()
     edges = product_similar.select(F.col("asin").alias("u"), F.col("similar_asin").alias("v")) \
-        .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))) \
-        .distinct()
-    out_deg = edges.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = edges.join(out_deg, "u").select("u", "v", (1.0 / F.col("deg")).alias("w")) \
-        .checkpoint()
-    has_out = out_deg.select(F.col("u").alias("v"), F.lit(True).alias("has_out"))
-    state = verts.join(has_out, "v", "left") \
-        .select("v", F.lit(1.0 / n).alias("score"),
-                F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
-    base = (1.0 - damping) / n
-    bound = rel_tol * (1.0 - damping) / n * (1.0 - damping) / damping
-    for _ in range(max_rounds):
-        dangling = state.filter(~F.col("has_out")).agg(F.sum("score")).scalar()
-        flow = weighted.join(state.select(F.col("v").alias("u"), "score"), "u") \
-            .groupBy("v").agg(F.sum(F.col("score") * F.col("w")).alias("inflow"))
-        new = state.join(flow, "v", "left").select(
-            "v", "has_out", F.col("score").alias("old"),
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                              + F.coalesce(dangling, F.lit(0.0)) / n))
-            .alias("score")).checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-        state = new.drop("old")
-        if delta is None or delta < bound:
+        .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))).distinct()
+    weights = edges.groupBy("u").agg((1.0 / F.count("*")).alias("w"))
+    links = PairTable(edges.join(weights, "u"), "u", "v", F.first("w").alias("w"))
+    folder, schema = new_work_dir(spark, "pagerank"), "v string, inflow double, grown double"
+    links.rows.select("v").distinct().select("v", F.lit(0.0).alias("inflow"), F.lit(0.0).alias("grown")) \
+        .write.parquet(f"{folder}/0")
+    state = spark.read.schema(schema).parquet(f"{folder}/0")
+    for number in range(1, max_rounds // 5 + 1):
+        flow = state.select("v", "inflow")
+        for _ in range(5):
+            flow = links.join(flow.withColumnRenamed("v", "u").withColumnRenamed("inflow", "own"), "left").groupBy("v").agg(
+                (damping * F.sum(F.col("w") * (1 + F.coalesce("own", F.lit(0.0))))).alias("inflow"))
+        grown = F.col("inflow") - F.col("was")
+        flow.join(state.select("v", F.col("inflow").alias("was"), F.col("grown").alias("grew")), "v") \
+            .select("v", "inflow", grown.alias("grown"), (2 * grown - F.col("grew")).alias("excess")) \
+            .write.parquet(f"{folder}/{number}")
+        done = spark.read.schema(f"{schema}, excess double").parquet(f"{folder}/{number}")
+        change, excess = done.agg(F.max(F.col("grown") / (1 + F.col("inflow"))), F.max("excess")).first()
+        state = done.drop("excess")
+        drop_work_dir(spark, f"{folder}/{number - 1}")
+        if change is None or change + max(excess, 0.0) < rel_tol:
             break
     else:
-        raise RuntimeError(f"no convergence within {max_rounds} rounds: last change {delta}, wanted {bound}")
-    return state.select(F.col("v").alias("asin"), "score")
+        raise RuntimeError(f"no convergence within {max_rounds} rounds: last change {change}, wanted {rel_tol}")
+    links.drop()
+    total = verts.count() + (state.agg(F.sum("inflow")).first()[0] or 0.0)
+    return verts.join(state, "v", "left").select(
+        F.col("v").alias("asin"), ((1 + F.coalesce("inflow", F.lit(0.0))) / total).alias("score"))

@@ -138,3 +138,14 @@ def test_rating_model_beats_product_mean(spark, mid_dir):
     base = math.sqrt(sum((r.rating - r.pm) ** 2 for r in joined) / len(joined))
     assert all(1.0 <= r.prediction <= 5.0 for r in joined)
     assert model <= 0.92 * base
+
+
+def test_pagerank_rounds_do_not_grow_with_the_graph(spark):
+    links = spark.range(3000).selectExpr("id", "explode(array('ab', 'cb', 'ba')) ends").selectExpr(
+        "concat(left(ends, 1), id) asin", "concat(right(ends, 1), id) similar_asin")
+    found = G.similar_pagerank(links.select("asin"), links, max_rounds=100).groupBy(F.left("asin", F.lit(1))).agg(
+        F.min("score"), F.max("score")).collect()
+    base = 0.15 / 9000
+    b = base * (1 + 0.85 * 2) / (1 - 0.85 ** 2)
+    want = {"a": base + 0.85 * b, "b": b, "c": base}
+    assert all(abs(v / want[r[0]] - 1) < 1e-3 for r in found for v in r[1:]) and len(found) == 3
