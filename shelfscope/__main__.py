@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     e = sub.add_parser("export", help="write a catalog as dump text")
     e.add_argument("--catalog", required=True)
     e.add_argument("--output", required=True, help="a new folder")
-    e.add_argument("--files", type=int, default=16, help="number of dump files")
+    e.add_argument("--files", type=int, help="number of dump files (default: 16, more for a large catalog)")
     r = sub.add_parser("report", help="print the reports of a catalog")
     r.add_argument("--catalog", required=True)
     r.add_argument("--asin", help="product for the four product reports")

@@ -276,3 +276,22 @@ def test_exported_dump_reads_back(spark, data_root, tmp_path, name):
              .groupBy("table_name", "reason").count().collect()}
     assert aside["product", "title"] == 2 and aside["product_category", "category"] == 1
     assert aside["review", "number"] + aside["review", "no_product"] + review.count() == t["review"].count()
+
+
+def test_large_catalogs_are_exported_in_more_files(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfscope.sources.export._FILE_LINES", 200)
+    dump = export_dump(C.read_catalog(spark, small_dir), str(tmp_path))
+    files = dump.groupBy("file_name").agg(F.count("*").alias("n"), F.max("line_no").alias("last")).collect()
+    assert len(files) > 16 and all(r.n == r["last"] for r in files)
+
+
+def test_lines_of_text_files_are_numbered_without_a_shuffle_of_lines(spark, tmp_path):
+    spark.createDataFrame([(f"line {i}",) for i in range(100)], "value string").repartition(3).write.text(str(tmp_path / "text"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = read_dump_text(spark, str(tmp_path / "text"))
+        assert numbered.count() == 100
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
