@@ -66,3 +66,13 @@ def test_recommendations_shuffle_the_reviews_once(spark):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     dealt = [line for line in final.splitlines() if "REPARTITION_BY_NUM" in line]
     assert len(dealt) == 2 and sum("ReusedExchange" in line for line in dealt) == 1
+
+
+def test_recommendations_deal_out_candidates_by_customer_once(spark):
+    review = spark.range(3000).selectExpr("concat('p', id % 97) asin", "concat('c', id % 500) customer_id")
+    links = spark.range(97).selectExpr("concat('p', id) asin", "concat('p', (id + 1) % 97) similar_asin")
+    df = recommend_products(review, links, links.selectExpr("asin", "1 salesrank"))
+    assert df.count() > 0
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.split("== Initial Plan ==")[0].splitlines() if "Exchange hashpartitioning(customer_id" in line]
+    assert len(shuffles) == 1
