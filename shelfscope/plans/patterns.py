@@ -11,6 +11,10 @@ from shelfscope.functions.skew import PairTable
 from shelfscope.session import drop_work_dir, new_work_dir
 
 
+#: About how many reviews a task gets.
+_TASK_REVIEWS = 1_000_000
+
+
 def _ratio_order(number: Column, by: Column) -> Column:
     """A value that sorts exactly as number / by: the whole part, then three runs of twelve decimal places.
 
@@ -33,10 +37,14 @@ def rating_shifts(review: DataFrame) -> DataFrame:
     ``n_after``, ``avg_before`` and ``avg_after``; products whose means never differ
     have no row.
 
-    Ratings are summed by day first, so a window holds the days of one product.
+    Ratings are summed by day first, so a window holds the days of one product. The more
+    reviews there are, the more tasks share them, so none needs more memory.
     """
-    days = review.filter(F.col("rating").between(1, 5)).groupBy("asin", "review_date").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total"))
+    tasks = max(int(review.sparkSession.conf.get("spark.sql.shuffle.partitions")), review.count() // _TASK_REVIEWS)
+    # Dealt out before they are summed: a task that reads a file may meet very many days.
+    days = review.filter(F.col("rating").between(1, 5)).select("asin", "review_date", "rating") \
+        .repartition(tasks, "asin", "review_date").groupBy("asin", "review_date").agg(
+            F.count("*").alias("n"), F.sum("rating").alias("total")).repartition(tasks, "asin")
     product = W.partitionBy("asin")
     before = product.orderBy("review_date").rowsBetween(W.unboundedPreceding, -1)
     splits = days.select(
@@ -45,8 +53,11 @@ def rating_shifts(review: DataFrame) -> DataFrame:
     # The sum of squares is smallest where apart^2 / (n_before * n_after) is largest.
     apart = (F.col("sum_before") * F.col("n") - F.col("total") * F.col("n_before")).cast("decimal(19,0)")
     n_after = F.col("n") - F.col("n_before")
-    best = splits.filter(apart != 0).withColumn("gain", _ratio_order(apart * apart, F.col("n_before") * n_after)) \
-        .withColumn("place", F.row_number().over(product.orderBy(F.desc("gain"), "review_date"))).filter("place = 1")
+    gain = _ratio_order(apart * apart, F.col("n_before") * n_after)
+    earliest = -F.unix_date("review_date")
+    best = splits.filter(apart != 0).groupBy("asin").agg(
+        F.max_by(F.struct("review_date", "n_before", "sum_before", "n", "total"), F.struct(gain, earliest)).alias("split")) \
+        .select("asin", "split.*")
     return best.select(
         "asin", F.col("review_date").alias("shift_date"), "n_before", n_after.alias("n_after"),
         exact_mean_rounded(F.col("sum_before"), F.col("n_before")).alias("avg_before"),

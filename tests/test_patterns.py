@@ -142,3 +142,12 @@ def test_jobs_run(spark, small_dir):
     scores = jobs.adjusted_product_ratings(spark, small_dir)
     assert scores.filter("score is null or n_ratings < 1").isEmpty() and not scores.isEmpty()
     assert jobs.backtest_recommendations(spark, small_dir).count() == 20
+
+
+def test_rating_shifts_take_more_tasks_for_more_reviews(spark, small_dir, monkeypatch):
+    review = spark.read.parquet(f"{small_dir}/review.parquet")
+    want = sorted(rating_shifts(review).collect())
+    monkeypatch.setattr("shelfscope.plans.patterns._TASK_REVIEWS", 200)
+    shifts = rating_shifts(review)
+    assert shifts.rdd.getNumPartitions() == review.count() // 200 > 4
+    assert sorted(shifts.collect()) == want
